@@ -25,15 +25,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NAN = F.lit(float("nan"))
-INF = F.lit(float("inf"))
+
+
+def nan() -> Column:
+    return F.lit(float("nan"))
+
+
+def inf() -> Column:
+    return F.lit(float("inf"))
 
 
 def sorted_median(sorted_values: Column, n: Column) -> Column:
     """Exact median of an already sorted array of length ``n``; NaN when empty."""
     lo = F.get(sorted_values, ((n - 1) / 2).cast("int"))
     hi = F.get(sorted_values, (n / 2).cast("int"))
-    return F.when(n == 0, NAN).otherwise(lo + F.lit(0.5) * (hi - lo))
+    return F.when(n == 0, nan()).otherwise(lo + F.lit(0.5) * (hi - lo))
 
 
 def median_of(values: Column) -> Column:
@@ -57,7 +63,7 @@ def array_sum(values: Column, shift: Column | None = None) -> Column:
 
 def guarded_div(num: Column, den: Column) -> Column:
     """``num / den``, NaN when ``den`` is 0 (ANSI mode would raise instead)."""
-    return F.when(den == 0, NAN).otherwise(num / den)
+    return F.when(den == 0, nan()).otherwise(num / den)
 
 
 def raw_mean(values: Column, n: Column) -> Column:
@@ -67,7 +73,7 @@ def raw_mean(values: Column, n: Column) -> Column:
 
 def corrected_mean(values: Column, n: Column, m0: Column) -> Column:
     """Second pass: ``m0 + sum(x - m0) / n``."""
-    return F.when(n == 0, NAN).otherwise(m0 + array_sum(values, m0) / n)
+    return F.when(n == 0, nan()).otherwise(m0 + array_sum(values, m0) / n)
 
 
 def sample_sd(values: Column, n: Column, mean: Column) -> Column:
@@ -85,7 +91,7 @@ def sample_sd(values: Column, n: Column, mean: Column) -> Column:
         ),
         finish,
     )
-    return F.when(n == 0, NAN).when(n == 1, F.lit(0.0)).otherwise(sd)
+    return F.when(n == 0, nan()).when(n == 1, F.lit(0.0)).otherwise(sd)
 
 
 def abs_deviations(values: Column, median: Column) -> Column:
@@ -101,8 +107,8 @@ def mad_score(x: Column, median: Column, mad: Column) -> Column:
     """
     d = F.abs(x - median)
     return (
-        F.when(F.isnan(d), NAN)
-        .when(mad == 0, F.when(d == 0, NAN).otherwise(INF))
+        F.when(F.isnan(d), nan())
+        .when(mad == 0, F.when(d == 0, nan()).otherwise(inf()))
         .otherwise(d / mad)
     )
 
