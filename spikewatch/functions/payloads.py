@@ -12,7 +12,9 @@ Decode rules, with the first reason that applies:
 * ``unknown_field``: a key other than ``publisher``, ``time``, ``readings``
   (case matters).
 * ``bad_readings``: ``readings`` missing or null, or an element null,
-  non-numeric or non-finite. Quoted numbers are numbers.
+  non-numeric or non-finite. Quoted numbers are numbers. Every element is
+  read as its JSON text and cast to a double, so a boolean, object or array
+  element fails the cast like any other non-number.
 * ``bad_time``: time text that is neither all digits (epoch milliseconds) nor
   ``yyyy-MM-dd HH:mm:ss.F`` in the chosen mode; a JSON integer is epoch
   milliseconds; a missing or null time takes the record's broker timestamp.
@@ -88,11 +90,11 @@ def decode_payloads(df: DataFrame, value: str = "value", timestamp: str = "times
     if mode not in times.MODES:
         raise ValueError(f"unknown time mode {mode!r}")
     df = _parsed(df, value)
-    readings_array = F.try_variant_get(_c("r"), "$", "array<variant>")
+    readings_array = F.try_variant_get(_c("r"), "$", "array<string>")
     df = bind(
         df,
         _P,
-        values=F.transform(readings_array, lambda e: F.try_variant_get(e, "$", "string").try_cast("double")),
+        values=F.transform(readings_array, lambda e: e.try_cast("double")),
         readings_missing=_is_null_member(_c("r")),
         readings_not_array=~_is_null_member(_c("r")) & readings_array.isNull(),
         pub_type=_member_type(_c("pub")),
