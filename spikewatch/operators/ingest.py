@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions import payloads
-from spikewatch.schemas import RAW, RECORD_KEY, REJECT_COLUMNS
+from spikewatch.schemas import RAW, REJECT_COLUMNS
 
 DEFAULT_TOPICS = "plant.readings,plant.readings.backfill,lab.readings"
 
@@ -48,19 +48,23 @@ def assign_ids(raw: DataFrame) -> DataFrame:
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; copies of a record are identical."""
-    return raw.dropDuplicates(RECORD_KEY)
+    """One row per ``(topic, partition, offset)``.
+
+    Copies of a record are identical rows, so a plain ``distinct`` gives one row
+    per record; it runs as a hash aggregation with a map-side partial step,
+    where keeping one of several differing rows would need a sort-based one.
+    """
+    return raw.distinct()
 
 
 def dedupe_redelivered_records(raw: DataFrame) -> DataFrame:
     """One row per record with ``copies``, the number of times it was landed.
 
-    A single aggregation whose partial step runs before the shuffle.
+    Copies are identical rows, so grouping on every column is grouping on the
+    record; a hash aggregation whose partial step runs before the shuffle.
     """
-    others = [f.name for f in RAW.fields if f.name not in RECORD_KEY]
-    return raw.groupBy(*RECORD_KEY).agg(
-        *[F.any_value(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
-    ).select(*[f.name for f in RAW.fields], "copies")
+    columns = [f.name for f in RAW.fields]
+    return raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).select(*columns, "copies")
 
 
 def decode_messages(raw: DataFrame, mode: str = "lenient") -> DataFrame:

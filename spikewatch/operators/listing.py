@@ -92,9 +92,10 @@ def page_counts(results: DataFrame, size: int = DEFAULT_PAGE_SIZE, publisher: st
 
 
 def _with_totals(page: DataFrame, counts: DataFrame) -> DataFrame:
-    """Attaches the one-row totals to every row of a page (a broadcast of exactly one row)."""
-    one = counts.select(F.lit(0).alias("_one"), "total_elements", "total_pages")
-    return page.withColumn("_one", F.lit(0)).join(F.broadcast(one), "_one", "left").drop("_one")
+    """Attaches the one-row totals to every row of a page as scalar subqueries."""
+    return page.withColumn("total_elements", counts.select("total_elements").scalar()).withColumn(
+        "total_pages", counts.select("total_pages").scalar()
+    )
 
 
 def browse_results(results: DataFrame, sort: Sequence[str] | None = None, page: int = 0,

@@ -313,9 +313,8 @@ def truncate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     results = scan_results(spark, data_dir)
     path = new_run_dir(spark, "truncate") + "/collection"
     store.truncate_snapshot(results, path)
-    before = results.agg(F.count(F.lit(1)).alias("rows_before")).withColumn("_one", F.lit(0))
-    after = store.scan_results(spark, path).agg(F.count(F.lit(1)).alias("rows_after")).withColumn("_one", F.lit(0))
-    return before.join(after, "_one").select("rows_before", "rows_after")
+    after = store.scan_results(spark, path).agg(F.count(F.lit(1))).scalar()
+    return results.agg(F.count(F.lit(1)).alias("rows_before")).select("rows_before", after.alias("rows_after"))
 
 
 # --- exports ----------------------------------------------------------------------------
