@@ -18,6 +18,7 @@ from spikewatch.operators import enrich as E
 from spikewatch.operators import ingest as I
 from spikewatch.operators import listing as L
 from spikewatch.operators import lookup as LK
+from spikewatch.operators import reports as R
 from spikewatch.schemas import RECORD_KEY
 from spikewatch.session import new_run_dir
 from spikewatch.sources import store, topics
@@ -27,69 +28,74 @@ from spikewatch.streaming import ingest as ST
 _ENRICHED = ["message_id", "publisher", "time", "readings", "outliers", "stats"]
 
 
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages spread over every core for per-row work."""
+    return tb.spread(tb.read_messages(spark, data_dir))
+
+
 # --- per-message statistics and detectors -------------------------------------------------
 
 
 def readings_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's arithmetic mean."""
-    return E.readings_mean(tb.read_messages(spark, data_dir)).select("message_id", "mean")
+    return E.readings_mean(_messages(spark, data_dir)).select("message_id", "mean")
 
 
 def readings_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's exact median."""
-    return E.readings_median(tb.read_messages(spark, data_dir)).select("message_id", "median")
+    return E.readings_median(_messages(spark, data_dir)).select("message_id", "median")
 
 
 def readings_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's sample standard deviation."""
-    return E.readings_stddev(tb.read_messages(spark, data_dir)).select("message_id", "sd")
+    return E.readings_stddev(_messages(spark, data_dir)).select("message_id", "sd")
 
 
 def readings_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's statistics record."""
-    return E.readings_stats(tb.read_messages(spark, data_dir)).select("message_id", "stats")
+    return E.readings_stats(_messages(spark, data_dir)).select("message_id", "stats")
 
 
 def readings_mad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's median absolute deviation."""
-    return E.readings_mad(tb.read_messages(spark, data_dir)).select("message_id", "mad")
+    return E.readings_mad(_messages(spark, data_dir)).select("message_id", "mad")
 
 
 def mad_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's MAD score."""
-    return E.mad_scores(tb.read_messages(spark, data_dir)).select("message_id", "scores")
+    return E.mad_scores(_messages(spark, data_dir)).select("message_id", "scores")
 
 
 def mad_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MAD detector's entry for every message."""
-    return E.mad_outliers(tb.read_messages(spark, data_dir)).select("message_id", "outlier")
+    return E.mad_outliers(_messages(spark, data_dir)).select("message_id", "outlier")
 
 
 def apply_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every detector of the configured list over every message."""
     detectors = E.detectors_from_config(tb.read_table(spark, data_dir, "detector_config"))
-    return E.apply_detectors(tb.read_messages(spark, data_dir), detectors).select("message_id", "outliers")
+    return E.apply_detectors(_messages(spark, data_dir), detectors).select("message_id", "outliers")
 
 
 def enrich_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core enrichment of every message."""
-    return E.enrich_messages(tb.read_messages(spark, data_dir)).select(*_ENRICHED)
+    return E.enrich_messages(_messages(spark, data_dir)).select(*_ENRICHED)
 
 
 def messages_with_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched messages with at least one flagged reading."""
-    return E.messages_with_outliers(tb.read_messages(spark, data_dir)).select(*_ENRICHED)
+    return E.messages_with_outliers(_messages(spark, data_dir)).select(*_ENRICHED)
 
 
 def outlier_readings_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per flagged reading."""
-    out = E.outlier_readings_flat(tb.read_messages(spark, data_dir))
+    out = E.outlier_readings_flat(_messages(spark, data_dir))
     return out.select("message_id", "publisher", "time", F.col("position").cast("int"), "reading", "score")
 
 
 def recheck_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of stored statistics and outlier lists against recomputed ones."""
-    return E.recheck_stored_results(tb.read_stored_results(spark, data_dir))
+    return E.recheck_stored_results(tb.spread(tb.read_stored_results(spark, data_dir)))
 
 
 def stored_results_with_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,3 +401,11 @@ def stream_preview_results(spark: SparkSession, data_dir: str) -> DataFrame:
     ST.run_to_end(query)
     decoded = I.decode_messages(_subscribed(spark, data_dir))
     return L.preview_results(ST.enriched_results(decoded), ST.PREVIEW_ROWS)
+
+
+# --- reports ----------------------------------------------------------------------------
+
+
+def publisher_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher and day: messages, readings, flagged readings and their share."""
+    return R.publisher_outlier_rates(scan_results(spark, data_dir))

@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from spikewatch.schemas import RAW, RESULT_COLUMNS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads rows over every core when the input arrives in fewer splits than cores.
+
+    Per-row work (statistics over arrays) is narrow, so its parallelism is the
+    number of input splits. Large tables come in many files and pass through
+    unchanged; a table stored as one small file gets one round-robin shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
