@@ -153,10 +153,12 @@ def with_places(df: DataFrame, orders: Sequence[Column], name: str = "place") ->
     The sorted rows are checkpointed to the shared checkpoint folder so that the
     counts and the rows come from one materialisation, whatever runs twice.
     The broadcast table of partition start offsets holds one row per partition.
+    The range partitions are at least as many as the input's splits, so each
+    holds about one split's worth of rows whatever the table's size.
     """
     spark = df.sparkSession
     work_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     part = F.spark_partition_id()
     s = (
         df.repartitionByRange(parts, *orders)
