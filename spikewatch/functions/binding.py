@@ -19,5 +19,15 @@ def bind(df: DataFrame, prefix: str, **exprs: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, which is evaluated once.
+
+    A lambda variable is never substituted by Catalyst, so a value that the body
+    reads many times (a split, a parsed text) is computed once per row, inside
+    any expression, in batch or in a stream.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def drop_prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(prefix)])

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions import times
-from spikewatch.functions.binding import bind, drop_prefixed
+from spikewatch.functions.binding import bind, drop_prefixed, let
 
 KEYS = ("publisher", "time", "readings")
 INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -75,10 +75,12 @@ def _time_text(t: Column) -> Column:
 
 
 def _time_value(t: Column, mode: str) -> Column:
-    kind = _member_type(t)
-    integral = times.from_epoch_millis(F.try_variant_get(t, "$", "bigint"))
-    text = times.text_time(F.try_variant_get(t, "$", "string"), mode)
-    return F.when(kind.isin(*INTEGRAL_TYPES), integral).when(kind == "STRING", text)
+    def by_kind(kind: Column) -> Column:
+        integral = times.from_epoch_millis(F.try_variant_get(t, "$", "bigint"))
+        text = times.text_time(F.try_variant_get(t, "$", "string"), mode)
+        return F.when(kind.isin(*INTEGRAL_TYPES), integral).when(kind == "STRING", text)
+
+    return let(_member_type(t), by_kind)
 
 
 def decode_payloads(df: DataFrame, value: str = "value", timestamp: str = "timestamp", mode: str = "lenient") -> DataFrame:

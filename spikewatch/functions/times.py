@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spikewatch.functions.binding import let
+
 LENIENT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d+$"
 FRACTION_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}$"
 DIGITS_PATTERN = r"^\d+$"
@@ -41,53 +43,69 @@ def from_epoch_millis(millis: Column) -> Column:
     return F.when(_in_range(millis), F.timestamp_millis(millis))
 
 
-def _fields(text: Column) -> list[Column]:
-    parts = F.split(text, r"[-: .]")
-    return [F.get(parts, i) for i in range(7)]
+def _with_fields(text: Column, pattern: str, body) -> Column:
+    """``body(fields)`` for text matching ``pattern``, the seven numeric fields split once; else null.
 
+    Fields: year, month, day, hour, minute, second (as longs) and the fraction
+    digits (as text).
+    """
 
-def lenient_time(text: Column) -> Column:
-    """Reads ``yyyy-MM-dd HH:mm:ss.F`` with millisecond digits and carrying fields."""
-    y, mo, d, h, mi, s, frac = _fields(text)
-    year = y.try_cast("int")
-    months = mo.try_cast("int") - 1
-    day0 = F.unix_date(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), months))
+    def on_parts(parts: Column) -> Column:
+        nums = [F.get(parts, i).try_cast("long") for i in range(6)]
+        return body(*nums, F.get(parts, 6))
+
+    split = F.when(text.rlike(pattern), F.split(text, r"[-: .]"))
+    return let(split, lambda parts: F.when(parts.isNotNull(), on_parts(parts)))
+
+
+def _lenient_fields(y, mo, d, h, mi, s, frac) -> Column:
+    year = y.cast("int")
+    day0 = F.unix_date(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), (mo - 1).cast("int")))
     ms = F.try_add(
         F.try_add(
-            F.try_multiply(F.try_add(day0.cast("long"), d.try_cast("long") - 1), F.lit(86400000)),
-            h.try_cast("long") * 3600000 + mi.try_cast("long") * 60000 + s.try_cast("long") * 1000,
+            F.try_multiply(F.try_add(day0.cast("long"), d - 1), F.lit(86400000)),
+            h * 3600000 + mi * 60000 + s * 1000,
         ),
         frac.try_cast("long"),
     )
-    valid = text.rlike(LENIENT_PATTERN) & year.between(1, 9999)
-    return F.when(valid, from_epoch_millis(ms))
+    return F.when(year.between(1, 9999), from_epoch_millis(ms))
 
 
-def fraction_time(text: Column) -> Column:
-    """Reads ``yyyy-MM-dd HH:mm:ss.F`` with a decimal fraction; null for impossible dates."""
-    y, mo, d, h, mi, s, frac = _fields(text)
-    year, month, day = y.try_cast("int"), mo.try_cast("int"), d.try_cast("int")
-    hour, minute, second = h.try_cast("long"), mi.try_cast("long"), s.try_cast("long")
-    shape = text.rlike(FRACTION_PATTERN) & year.between(1, 9999) & month.between(1, 12)
+def _fraction_fields(y, mo, d, h, mi, s, frac) -> Column:
+    year, month, day = y.cast("int"), mo.cast("int"), d.cast("int")
+    shape = year.between(1, 9999) & month.between(1, 12)
     days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    fields_ok = day.between(1, days_in_month) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    frac_micros = F.rpad(frac, 6, "0").try_cast("long")
+    fields_ok = day.between(1, days_in_month) & (h <= 23) & (mi <= 59) & (s <= 59)
     micros = (
         F.unix_date(F.make_date(year, month, day)).cast("long") * 86400000000
-        + hour * 3600000000
-        + minute * 60000000
-        + second * 1000000
-        + frac_micros
+        + h * 3600000000
+        + mi * 60000000
+        + s * 1000000
+        + F.rpad(frac, 6, "0").try_cast("long")
     )
     return F.when(shape, F.when(fields_ok, F.timestamp_micros(micros)))
 
 
+def lenient_time(text: Column) -> Column:
+    """Reads ``yyyy-MM-dd HH:mm:ss.F`` with millisecond digits and carrying fields."""
+    return _with_fields(text, LENIENT_PATTERN, _lenient_fields)
+
+
+def fraction_time(text: Column) -> Column:
+    """Reads ``yyyy-MM-dd HH:mm:ss.F`` with a decimal fraction; null for impossible dates."""
+    return _with_fields(text, FRACTION_PATTERN, _fraction_fields)
+
+
 def text_time(text: Column, mode: str = "lenient") -> Column:
     """Parses time text: all digits are epoch milliseconds, else the ``mode`` format."""
     if mode not in MODES:
         raise ValueError(f"unknown time mode {mode!r}; expected one of {MODES}")
-    parsed = lenient_time(text) if mode == "lenient" else fraction_time(text)
-    return F.when(text.rlike(DIGITS_PATTERN), from_epoch_millis(text.try_cast("long"))).otherwise(parsed)
+    reader = lenient_time if mode == "lenient" else fraction_time
+
+    def parse(t: Column) -> Column:
+        return F.when(t.rlike(DIGITS_PATTERN), from_epoch_millis(t.try_cast("long"))).otherwise(reader(t))
+
+    return let(text, parse)
 
 
 def _two(x: Column) -> Column:
@@ -107,21 +125,25 @@ def utc_text(ts: Column, iso: bool = False) -> Column:
 
 def millis_utc_text(millis: Column, iso: bool = False) -> Column:
     """Formats epoch milliseconds as UTC text (see :func:`utc_text`)."""
-    day = F.floor(millis / F.lit(86400000)).cast("long")
-    ms_of_day = millis - day * 86400000
-    date_text = F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd")
-    clock = F.concat(
-        _two(F.floor(ms_of_day / 3600000)),
-        F.lit(":"),
-        _two(F.floor(ms_of_day / 60000) % 60),
-        F.lit(":"),
-        _two(F.floor(ms_of_day / 1000) % 60),
-        F.lit("."),
-        F.lpad((ms_of_day % 1000).cast("string"), 3, "0"),
-    )
-    if iso:
-        return F.concat(date_text, F.lit("T"), clock, F.lit("Z"))
-    return F.concat(date_text, F.lit(" "), clock)
+
+    def fmt(ms: Column) -> Column:
+        day = F.floor(ms / F.lit(86400000)).cast("long")
+        return let(ms - day * 86400000, lambda of_day: _text(day, of_day))
+
+    def _text(day: Column, of_day: Column) -> Column:
+        date_text = F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd")
+        clock = F.concat(
+            _two(F.floor(of_day / 3600000)),
+            F.lit(":"),
+            _two(F.floor(of_day / 60000) % 60),
+            F.lit(":"),
+            _two(F.floor(of_day / 1000) % 60),
+            F.lit("."),
+            F.lpad((of_day % 1000).cast("string"), 3, "0"),
+        )
+        return F.concat(date_text, F.lit("T" if iso else " "), clock, F.lit("Z" if iso else ""))
+
+    return let(millis, fmt)
 
 
 def rounded_millis(ts: Column) -> Column:
