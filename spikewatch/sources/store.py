@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.functions.times import utc_text
+from spikewatch.operators.enrich import DEFAULT_DETECTORS, enrich_messages
 from spikewatch.schemas import RESULT, RESULT_COLUMNS
 
 STYLES = ("store", "api")
@@ -38,6 +39,17 @@ def append_results(results: DataFrame, path: str) -> None:
     _clustered(results).write.mode("append").parquet(path)
 
 
+def message_doc_id(message_id: Column) -> Column:
+    """24 lower-case hex digits derived from a message id; identical messages keep separate ids."""
+    return F.substring(F.sha2(F.concat(F.lit("message:"), message_id.cast("string")), 256), 1, 24)
+
+
+def write_results(messages: DataFrame, path: str, detectors=DEFAULT_DETECTORS) -> None:
+    """Enriches messages and appends them to the collection at ``path``, creating it when absent."""
+    rows = enrich_messages(messages.withColumn("id", message_doc_id(F.col("message_id"))), detectors)
+    append_results(rows, path)
+
+
 def truncate_snapshot(results: DataFrame, path: str) -> None:
     """Writes an empty snapshot that keeps the collection's column names, types and order."""
     results.sparkSession.createDataFrame([], RESULT).write.mode("errorifexists").parquet(path)
