@@ -7,9 +7,10 @@ ascending breaks remaining ties, so every order is total and pages are stable.
 Strings compare by code point (Spark compares UTF-8 bytes).
 
 A single page is a top-k (``TakeOrderedAndProject``): every task keeps only
-``offset + size`` rows, so no full sort happens. Numbering every row of a large
-ordering (:func:`with_places`) uses a range-partitioned sort and per-partition
-counts, never a single-partition window.
+``offset + size`` rows, so no full sort happens. Pages deeper than
+``TOP_K_LIMIT`` rows, and numbering every row of a large ordering
+(:func:`with_places`), use a range-partitioned sort and per-partition counts,
+never a single-partition window.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ SORT_FIELDS = ("id", "publisher", "time", "stats.median", "stats.mean", "stats.s
 DIRECTIONS = ("asc", "desc")
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 2000
+# Deepest place served by a top-k; deeper pages number the whole ordering instead.
+TOP_K_LIMIT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -74,8 +77,12 @@ def page_results(
     if page < 0 or size < 1:
         raise ValueError("page must be >= 0 and size >= 1")
     orders = order_columns(parse_sort(sort))
-    top = results.orderBy(*orders).offset(page * size).limit(size)
-    place = F.row_number().over(Window.orderBy(*orders)) - 1 + F.lit(page * size)
+    start = page * size
+    if start + size > TOP_K_LIMIT:
+        placed = with_places(results, orders).where(F.col("place").between(start, start + size - 1))
+        return placed.select("place", *results.columns)
+    top = results.orderBy(*orders).offset(start).limit(size)
+    place = F.row_number().over(Window.orderBy(*orders)) - 1 + F.lit(start)
     return top.select(place.cast("long").alias("place"), *results.columns)
 
 
