@@ -120,7 +120,7 @@ def test_valid_and_rejected_cover_every_record(spark, tables_root):
 def test_decode_plan_parses_once_and_shuffles_once(spark, tables_root):
     raw = I.select_topics(tb.read_raw_records(spark, f"{tables_root}/sf0.001"))
     plan = I.decode_messages(I.distinct_records(raw))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("try_parse_json(") == 1
+    assert plan.count("parseJson") == 1
     assert plan.count("Exchange hashpartitioning") == 1
     assert "SortAggregate" not in plan and "Python" not in plan
     assert "PushedFilters: [In(topic" in plan
