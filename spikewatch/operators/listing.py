@@ -130,20 +130,25 @@ def latest_for_publisher(results: DataFrame, publisher: str | None, n: int = 1)
 def latest_per_publisher(results: DataFrame) -> DataFrame:
     """Every non-null publisher's latest row: greatest time (null only if no other), then smallest id.
 
-    One aggregation with ``min_by`` over an ordering record; its partial step runs
-    before the shuffle, so a publisher that holds a third of the rows costs one
-    row per task in the exchange.
+    The winners are chosen from three narrow columns (publisher, time, id) by
+    one aggregation whose partial step runs before the shuffle, so a publisher
+    holding a third of the rows costs one row per task. The winning
+    ``(publisher, id)`` pairs, one per publisher, then select the full rows
+    with a semi join on a key that is unique.
     """
     order_key = F.struct(
         F.col("time").isNull().alias("no_time"),
         (-F.unix_micros("time")).alias("neg_time"),
         F.col("id").alias("id"),
     )
-    row = F.struct(*[c for c in RESULT_COLUMNS if c != "publisher"])
-    latest = results.where(F.col("publisher").isNotNull()).groupBy("publisher").agg(
-        F.min_by(row, order_key).alias("_latest")
+    winners = (
+        results.where(F.col("publisher").isNotNull())
+        .groupBy(F.col("publisher").alias("_wpub"))
+        .agg(F.min(order_key)["id"].alias("_wid"))
     )
-    return latest.select("publisher", "_latest.*")
+    cond = (F.col("publisher") == F.col("_wpub")) & (F.col("id") == F.col("_wid"))
+    latest = results.join(winners, cond, "left_semi")
+    return latest.select("publisher", *[c for c in RESULT_COLUMNS if c != "publisher"])
 
 
 def publisher_result_counts(results: DataFrame, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
