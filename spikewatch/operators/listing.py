@@ -71,12 +71,17 @@ def filter_by_publisher(results: DataFrame, publisher: str | None) -> DataFrame:
 
 
 def page_results(
-    results: DataFrame, sort: Sequence[str] | None = None, page: int = 0, size: int = DEFAULT_PAGE_SIZE
+    results: DataFrame, sort: Sequence[str] | None = None, page: int = 0, size: int | None = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
-    """One zero-based page under the given sort, with ``place`` in the whole ordering."""
+    """One zero-based page under the given sort, with ``place`` in the whole ordering.
+
+    ``size=None`` returns the whole sorted collection, unpaged.
+    """
+    orders = order_columns(parse_sort(sort))
+    if size is None:
+        return with_places(results, orders).select("place", *results.columns)
     if page < 0 or size < 1:
         raise ValueError("page must be >= 0 and size >= 1")
-    orders = order_columns(parse_sort(sort))
     start = page * size
     if start + size > TOP_K_LIMIT:
         placed = with_places(results, orders).where(F.col("place").between(start, start + size - 1))
