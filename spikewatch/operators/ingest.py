@@ -72,6 +72,11 @@ def decode_messages(raw: DataFrame, mode: str = "lenient") -> DataFrame:
     return payloads.decode_payloads(raw, "value", "timestamp", mode).select(*DECODED_COLUMNS)
 
 
+def decode_records(raw: DataFrame, mode: str = "lenient") -> DataFrame:
+    """The records with their decoded columns added, every record column kept (key, timestamp, ...)."""
+    return payloads.decode_payloads(raw, "value", "timestamp", mode)
+
+
 def valid_messages(decoded: DataFrame) -> DataFrame:
     """Decoded records that became messages."""
     return decoded.where(F.col("reason").isNull()).drop("reason", "payload")

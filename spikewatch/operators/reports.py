@@ -31,3 +31,43 @@ def publisher_outlier_rates(results: DataFrame, method: str = MAD_METHOD) -> Dat
     )
     share = F.when(F.col("readings") > 0, F.col("flagged") / F.col("readings"))
     return daily.withColumn("flagged_share", share)
+
+
+# Lag buckets of message time behind broker time, as (label, upper bound in seconds).
+LAG_BUCKETS = [("ahead", 0), ("under_1m", 60), ("under_1h", 3600), ("under_1d", 86400)]
+LAG_OVER = "over_1d"
+
+
+def message_lag_report(valid: DataFrame) -> DataFrame:
+    """Per topic and lag bucket: valid messages and their largest lag in seconds.
+
+    Input: decoded valid records with their broker ``timestamp`` and message ``time``.
+
+    Lag is broker time minus message time. ``ahead`` counts messages stamped
+    after their record reached the broker; the other buckets are upper bounds
+    (strictly below one minute, one hour, one day) and ``over_1d`` the rest.
+    """
+    lag = (F.unix_micros("timestamp") - F.unix_micros("time")) / F.lit(1000000.0)
+    bucket = F.when(lag < 0, F.lit(LAG_BUCKETS[0][0]))
+    for label, bound in LAG_BUCKETS[1:]:
+        bucket = bucket.when(lag < bound, F.lit(label))
+    bucket = bucket.otherwise(F.lit(LAG_OVER))
+    return valid.groupBy("topic", bucket.alias("lag_bucket")).agg(
+        F.count(F.lit(1)).alias("messages"), F.max(lag).alias("max_lag_s")
+    )
+
+
+def payload_retry_counts(records: DataFrame) -> DataFrame:
+    """Per topic: records, distinct payloads, and records whose payload also landed at another offset.
+
+    Producer retries land the same payload at several offsets; each offset is a
+    separate record. Records are counted once per ``(topic, partition, offset)``.
+    Two aggregations, each with a partial step before its shuffle: payload
+    copies are counted per ``(topic, payload)``, then summed per topic.
+    """
+    per_payload = records.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("_n"))
+    return per_payload.groupBy("topic").agg(
+        F.sum("_n").alias("records"),
+        F.count(F.lit(1)).alias("distinct_payloads"),
+        F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(F.lit(0))).alias("retried_records"),
+    )

@@ -409,3 +409,14 @@ def stream_preview_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def publisher_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per publisher and day: messages, readings, flagged readings and their share."""
     return R.publisher_outlier_rates(scan_results(spark, data_dir))
+
+
+def message_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid messages per topic and lag of message time behind broker time."""
+    decoded = I.decode_records(I.distinct_records(_subscribed(spark, data_dir)))
+    return R.message_lag_report(decoded.where(F.col("reason").isNull()))
+
+
+def payload_retry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, distinct payloads and retried records per subscribed topic."""
+    return R.payload_retry_counts(I.distinct_records(_subscribed(spark, data_dir)))

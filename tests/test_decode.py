@@ -124,3 +124,26 @@ def test_decode_plan_parses_once_and_shuffles_once(spark, tables_root):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "SortAggregate" not in plan and "Python" not in plan
     assert "PushedFilters: [In(topic" in plan
+
+
+def test_message_lag_report_matches_brute_force(spark, tables_root):
+    from spikewatch.operators import reports as R
+
+    raw = I.select_topics(I.distinct_records(tb.read_raw_records(spark, f"{tables_root}/odd")))
+    got = {(r.topic, r.lag_bucket): (r.messages, r.max_lag_s)
+           for r in R.message_lag_report(I.decode_records(raw).where(F.col("reason").isNull())).collect()}
+    want = {}
+    for rec in raw.collect():
+        _, t, _, reason = B.decode(rec.value, rec.timestamp, "lenient")
+        if reason is not None:
+            continue
+        if t.tzinfo is not None:
+            t = t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        lag = (rec.timestamp - t).total_seconds()
+        bucket = ("ahead" if lag < 0 else "under_1m" if lag < 60 else "under_1h" if lag < 3600
+                  else "under_1d" if lag < 86400 else "over_1d")
+        n, m = want.get((rec.topic, bucket), (0, None))
+        want[(rec.topic, bucket)] = (n + 1, lag if m is None else max(m, lag))
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1], abs=1e-6)
