@@ -359,7 +359,7 @@ def _raw_stream(spark: SparkSession, data_dir: str, topic_names: str = I.DEFAULT
 def _run_ingest_stream(spark: SparkSession, data_dir: str, topic_names: str) -> str:
     target = new_run_dir(spark, "ingest-stream")
     query = ST.start_ingest(_raw_stream(spark, data_dir, topic_names), target, target + "/_checkpoint",
-                            trigger=None, preview_rows=0)
+                            trigger=None, preview_rows=ST.PREVIEW_ROWS)
     ST.run_to_end(query)
     return target
 
