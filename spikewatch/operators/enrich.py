@@ -188,11 +188,6 @@ def enrich_messages(
     return _drop_bound(out)
 
 
-def has_flagged(outliers: Column, method: str = MAD_METHOD) -> Column:
-    """True when the first entry named ``method`` lists at least one reading."""
-    return F.coalesce(F.size(first_entry(outliers, method)["readings"]) > 0, F.lit(False))
-
-
 def first_entry(outliers: Column, method: str = MAD_METHOD) -> Column:
     """The first detector entry named ``method``, or null."""
     return F.get(F.filter(outliers, lambda o: o["detectionMethod"] == F.lit(method)), 0)

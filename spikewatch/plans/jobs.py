@@ -166,11 +166,14 @@ def normalize_times_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages as keyless JSON records of plant.readings, landed and read back."""
+    """Messages as keyless JSON records of plant.readings, landed with the record schema and read back."""
     records = topics.publish_messages(tb.read_messages(spark, data_dir), "plant.readings")
     path = new_run_dir(spark, "publish") + "/records"
-    records.write.parquet(path)
-    return spark.read.parquet(path).select("message_id", "key", "value", "topic")
+    topics.write_records(records, path, partitions=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    landed = topics.read_topics(spark, path, "plant.readings")
+    return landed.select(
+        F.col("offset").alias("message_id"), "key", F.col("value").cast("string").alias("value"), "topic"
+    )
 
 
 # --- the result collection: scans, lookups, listings ---------------------------------------
