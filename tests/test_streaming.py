@@ -48,3 +48,26 @@ def test_enrich_stream_equals_batch(spark, tables_root):
         ST.run_to_end(ST.start_enrich(source, work + "/out", work + "/ckpt", trigger=None))
     got = spark.read.parquet(work + "/out").select("message_id", "publisher", "time", "readings", "outliers", "stats")
     assert rows(got) == rows(E.enrich_messages(msgs))
+
+
+def test_copies_across_batches_count_once_and_late_records_stay(spark):
+    import datetime as dt
+
+    from spikewatch.schemas import RAW
+
+    work = tempfile.mkdtemp(prefix="late-")
+    t0 = dt.datetime(2025, 6, 20, 12, 0, 0)
+
+    def record(offset, when):
+        payload = '{"publisher":"p","time":"2025-06-20 12:00:00.000","readings":[1,2,%d]}' % offset
+        return (None, payload.encode(), "plant.readings", 0, offset, when)
+
+    first = [record(1, t0), record(2, t0)]
+    second = [record(1, t0), record(3, t0 - dt.timedelta(days=9))]
+    spark.createDataFrame(first, RAW).write.parquet(work + "/landing")
+    source = topics.read_topics(spark, work + "/landing", streaming=True)
+    ST.run_to_end(ST.start_ingest(source, work + "/out", work + "/ckpt", trigger=None, preview_rows=0))
+    spark.createDataFrame(second, RAW).write.mode("append").parquet(work + "/landing")
+    ST.run_to_end(ST.start_ingest(source, work + "/out", work + "/ckpt", trigger=None, preview_rows=0))
+    got = sorted(r.readings[-1] for r in ST.read_ingested(spark, work + "/out").collect())
+    assert got == [1.0, 2.0, 3.0]
