@@ -29,7 +29,7 @@ DIRECTIONS = ("asc", "desc")
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 2000
 # Deepest place served by a top-k; deeper pages number the whole ordering instead.
-TOP_K_LIMIT = 1_000_000
+TOP_K_LIMIT = 100_000
 
 
 @dataclass(frozen=True)

@@ -147,3 +147,31 @@ def test_message_lag_report_matches_brute_force(spark, tables_root):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1], abs=1e-6)
+
+
+@pytest.mark.parametrize("mode", ["lenient", "fraction"])
+def test_normalize_times_matches_brute_force(spark, tables_root, mode):
+    import json
+
+    raw = I.select_topics(I.distinct_records(tb.read_raw_records(spark, f"{tables_root}/odd")))
+    got = {(r.topic, r.partition, r.offset): (r.time_text, r.time) for r in I.normalize_times(raw, mode).collect()}
+    want = {}
+    for rec in raw.collect():
+        if rec.value is None:
+            continue
+        try:
+            obj = json.loads(rec.value.decode("utf-8", "replace"), parse_constant=B._reject_constant,
+                             object_pairs_hook=B._no_duplicates)
+        except (ValueError, B._Reject):
+            continue
+        if not isinstance(obj, dict) or not rec.value.rstrip().endswith(b"}"):
+            continue
+        t = obj.get("time")
+        if isinstance(t, bool) or not isinstance(t, (int, str)):
+            continue
+        text = str(t)
+        when = B._millis(t) if isinstance(t, int) else B.parse_time_text(t, mode)
+        if when is not None:
+            when = when.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        want[(rec.topic, rec.partition, rec.offset)] = (text, when)
+    assert got == want
