@@ -162,7 +162,8 @@ def publisher_result_counts(results: DataFrame, size: int = DEFAULT_PAGE_SIZE) -
     return counts.withColumn("total_pages", F.ceil(F.col("total_elements") / F.lit(size)).cast("long"))
 
 
-def with_places(df: DataFrame, orders: Sequence[Column], name: str = "place") -> DataFrame:
+def with_places(df: DataFrame, orders: Sequence[Column], name: str = "place",
+                group_cols: Sequence[str] = ()) -> DataFrame:
     """Adds ``name``: each row's 0-based position in the total order ``orders``.
 
     The rows are range-partitioned and sorted within partitions; each row's
@@ -172,10 +173,17 @@ def with_places(df: DataFrame, orders: Sequence[Column], name: str = "place") ->
     The broadcast table of partition start offsets holds one row per partition.
     The range partitions are at least as many as the input's splits, so each
     holds about one split's worth of rows whatever the table's size.
+
+    With ``group_cols``, places count within each group (null is a group):
+    the rows are ordered by the groups first, and each row's place is its
+    global place minus its group's first place. Group starts are found per
+    (range partition, group) and joined back on that pair, so a group holding a
+    third of the rows is still spread over many partitions and tasks.
     """
     spark = df.sparkSession
     work_root(spark)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    orders = [F.col(g).asc_nulls_first() for g in group_cols] + list(orders)
     part = F.spark_partition_id()
     s = (
         df.repartitionByRange(parts, *orders)
@@ -188,9 +196,33 @@ def with_places(df: DataFrame, orders: Sequence[Column], name: str = "place") ->
     before = Window.orderBy("_wp_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("_wp_part", F.coalesce(F.sum("_wp_n").over(before), F.lit(0)).alias("_wp_start"))
     out = s.join(F.broadcast(starts), "_wp_part").withColumn(name, F.col("_wp_start") + F.col("_wp_idx"))
+    if group_cols:
+        firsts = (
+            s.groupBy("_wp_part", *group_cols)
+            .agg(F.min("_wp_idx").alias("_wp_first"))
+            .join(F.broadcast(starts), "_wp_part")
+            .withColumn("_wp_first", F.col("_wp_start") + F.col("_wp_first"))
+        )
+        group_first = firsts.groupBy(*[F.col(g).alias("_wg_" + g) for g in group_cols]).agg(
+            F.min("_wp_first").alias("_wp_group_first")
+        )
+        same = [F.col(g).eqNullSafe(F.col("_wg_" + g)) for g in group_cols]
+        keyed = firsts.select("_wp_part", *group_cols).join(group_first, _all(same)).select(
+            F.col("_wp_part").alias("_wk_part"), *[F.col(g).alias("_wk_" + g) for g in group_cols], "_wp_group_first"
+        )
+        on = [F.col("_wp_part") == F.col("_wk_part")] + [F.col(g).eqNullSafe(F.col("_wk_" + g)) for g in group_cols]
+        out = out.join(keyed, _all(on)).withColumn(name, F.col(name) - F.col("_wp_group_first"))
+        out = out.drop("_wk_part", "_wp_group_first", *["_wk_" + g for g in group_cols])
     return out.drop("_wp_part", "_wp_idx", "_wp_start")
 
 
+def _all(conditions: Sequence[Column]) -> Column:
+    out = conditions[0]
+    for c in conditions[1:]:
+        out = out & c
+    return out
+
+
 def distinct_publishers(results: DataFrame) -> DataFrame:
     """Every non-null publisher once, with its 1-based ``position`` in code-point order."""
     pubs = results.where(F.col("publisher").isNotNull()).select("publisher").distinct()
