@@ -7,10 +7,10 @@ ascending breaks remaining ties, so every order is total and pages are stable.
 Strings compare by code point (Spark compares UTF-8 bytes).
 
 A single page is a top-k (``TakeOrderedAndProject``): every task keeps only
-``offset + size`` rows, so no full sort happens. Pages deeper than
-``TOP_K_LIMIT`` rows, and numbering every row of a large ordering
-(:func:`with_places`), use a range-partitioned sort and per-partition counts,
-never a single-partition window.
+``offset + size`` rows, so no full sort happens, and one task merges them. When
+that merge would exceed ``TOP_K_ROWS`` rows, and to number every row of a large
+ordering (:func:`with_places`), a range-partitioned sort and per-partition
+counts are used, never a single-partition window.
 """
 
 from __future__ import annotations
@@ -28,8 +28,14 @@ SORT_FIELDS = ("id", "publisher", "time", "stats.median", "stats.mean", "stats.s
 DIRECTIONS = ("asc", "desc")
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 2000
-# Deepest place served by a top-k; deeper pages number the whole ordering instead.
-TOP_K_LIMIT = 100_000
+# Most rows the final merge of a top-k may receive (k rows from every input split);
+# beyond it, pages are served from the numbered ordering instead.
+TOP_K_ROWS = 10_000_000
+
+
+def top_k_fits(df: DataFrame, k: int) -> bool:
+    """Whether a top-``k`` of ``df`` keeps the one merging task within ``TOP_K_ROWS`` rows."""
+    return k * df.rdd.getNumPartitions() <= TOP_K_ROWS
 
 
 @dataclass(frozen=True)
@@ -83,7 +89,7 @@ def page_results(
     if page < 0 or size < 1:
         raise ValueError("page must be >= 0 and size >= 1")
     start = page * size
-    if start + size > TOP_K_LIMIT:
+    if not top_k_fits(results, start + size):
         placed = with_places(results, orders).where(F.col("place").between(start, start + size - 1))
         return placed.select("place", *results.columns)
     top = results.orderBy(*orders).offset(start).limit(size)
