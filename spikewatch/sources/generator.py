@@ -1,6 +1,6 @@
 """A distributed source of synthetic messages for load tests.
 
-Messages look like the demo producer's: publishers ``publisher-0`` to
+Messages have a fixed load shape: publishers ``publisher-0`` to
 ``publisher-5``, 9 to 14 integer readings of 2 to 7, each raised by 100 with
 odds 1/4. Every value is a hash of ``(seed, message_id, position)``, so the
 same ``n`` and ``seed`` give the same rows at any partition count.
