@@ -71,3 +71,18 @@ def test_copies_across_batches_count_once_and_late_records_stay(spark):
     ST.run_to_end(ST.start_ingest(source, work + "/out", work + "/ckpt", trigger=None, preview_rows=0))
     got = sorted(r.readings[-1] for r in ST.read_ingested(spark, work + "/out").collect())
     assert got == [1.0, 2.0, 3.0]
+
+
+def test_compaction_keeps_every_row_in_fewer_files(spark, tables_root):
+    import glob
+
+    data = f"{tables_root}/odd"
+    work = tempfile.mkdtemp(prefix="compact-")
+    source = topics.read_topics(spark, data, streaming=True, file_glob="raw_records.parquet")
+    ST.run_to_end(ST.start_ingest(source, work + "/out", work + "/ckpt", trigger=None, preview_rows=0))
+    ST.compact_ingested(spark, work + "/out", work + "/compacted")
+    assert rows(ST.read_ingested(spark, work + "/compacted")) == rows(ST.read_ingested(spark, work + "/out"))
+    assert rows(ST.read_quarantine(spark, work + "/compacted")) == rows(ST.read_quarantine(spark, work + "/out"))
+    before = glob.glob(work + "/out/**/*.parquet", recursive=True)
+    after = glob.glob(work + "/compacted/**/*.parquet", recursive=True)
+    assert len(after) <= len(before)
