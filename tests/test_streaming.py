@@ -1,5 +1,6 @@
 """Streams give the batch answer, a rerun on the same checkpoint adds nothing, and a bad record never stops them."""
 
+import os
 import tempfile
 
 from spikewatch.operators import enrich as E
@@ -39,13 +40,15 @@ def test_quarantine_stream_equals_rejected_messages(spark, tables_root):
 
 
 def test_enrich_stream_equals_batch(spark, tables_root):
-    data = f"{tables_root}/sf0.001"
+    data = f"{tables_root}/odd"
     work = tempfile.mkdtemp(prefix="enrich-")
     msgs = tb.read_messages(spark, data)
-    source = spark.readStream.schema(tb.read_table(spark, data, "messages").schema).option(
-        "pathGlobFilter", "messages.parquet").option("maxFilesPerTrigger", 1).parquet(data)
+    msgs.repartition(3).write.parquet(work + "/landing")
+    source = spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1).parquet(work + "/landing")
     for _ in range(2):
-        ST.run_to_end(ST.start_enrich(source, work + "/out", work + "/ckpt", trigger=None))
+        query = ST.start_enrich(source, work + "/out", work + "/ckpt", trigger=None)
+        ST.run_to_end(query)
+    assert len([f for f in os.listdir(work + "/ckpt/commits") if f.isdigit()]) == 3
     got = spark.read.parquet(work + "/out").select("message_id", "publisher", "time", "readings", "outliers", "stats")
     assert rows(got) == rows(E.enrich_messages(msgs))
 
