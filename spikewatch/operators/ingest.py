@@ -1,8 +1,9 @@
 """Ingest operators over broker records: ids, deduplication, decoding and quarantine.
 
 A record is named by ``(topic, partition, offset)``; a record landed twice is
-the same record. Everything here is narrow except deduplication, which is one
-hash shuffle on the record coordinates (an evenly spread, high-cardinality key).
+the same record, landed as an identical row. Everything here is narrow except
+deduplication and the reports, which are hash aggregations with a map-side
+partial step; deduplication hashes the whole record, an evenly spread key.
 """
 
 from __future__ import annotations
