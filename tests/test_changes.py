@@ -69,3 +69,15 @@ def test_merge_on_the_landed_log(spark, tables_root):
                 C.OPS)
     assert got.keys() == want.keys()
     assert got == want
+
+
+def test_truncated_snapshot_keeps_the_schema(spark, tables_root):
+    import tempfile
+
+    from spikewatch.sources import store
+
+    path = tempfile.mkdtemp(prefix="truncate-") + "/collection"
+    store.truncate_snapshot(tb.read_stored_results(spark, f"{tables_root}/sf0.001"), path)
+    empty = spark.read.parquet(path)
+    assert empty.count() == 0
+    assert [(f.name, f.dataType) for f in empty.schema] == [(f.name, f.dataType) for f in RESULT]

@@ -130,3 +130,11 @@ def test_enrichment_plan_has_no_shuffle_no_python_and_two_sorts(spark):
         assert "Exchange" not in plan
         assert "Python" not in plan and "ArrowEval" not in plan
         assert plan.count("sort_array(") == 2
+
+
+def test_detector_configuration_is_ordered_and_bounded(spark):
+    config = spark.createDataFrame([(2, "b", 3.0), (1, "a", 2.0)], "position int, method string, threshold double")
+    assert [d.method for d in E.detectors_from_config(config)] == ["a", "b"]
+    too_many = spark.createDataFrame([(i, f"m{i}", 2.0) for i in range(5)], "position int, method string, threshold double")
+    with pytest.raises(ValueError):
+        E.detectors_from_config(too_many, max_detectors=4)
