@@ -89,3 +89,16 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, tables_root):
     before = glob.glob(work + "/out/**/*.parquet", recursive=True)
     after = glob.glob(work + "/compacted/**/*.parquet", recursive=True)
     assert len(after) <= len(before)
+
+
+def test_merged_batch_output_has_the_same_rows_in_fewer_files(spark, tables_root):
+    import glob
+
+    data = f"{tables_root}/sf0.001"
+    work = tempfile.mkdtemp(prefix="merged-")
+    source = topics.read_topics(spark, data, streaming=True, file_glob="raw_records.parquet")
+    ST.run_to_end(ST.start_ingest(source, work + "/a", work + "/ca", trigger=None, preview_rows=0))
+    ST.run_to_end(ST.start_ingest(source, work + "/b", work + "/cb", trigger=None, preview_rows=0, output_files=1))
+    assert rows(ST.read_ingested(spark, work + "/b")) == rows(ST.read_ingested(spark, work + "/a"))
+    files = glob.glob(work + "/b/batch=0/outcome=*/*.parquet")
+    assert len(files) <= 2
