@@ -49,15 +49,16 @@ def _parsed(df: DataFrame, value: str) -> DataFrame:
     text = F.col(value).cast("string")
     df = bind(df, _P, text=text, v=F.try_parse_json(text))
     v = _c("v")
-    return bind(
+    df = bind(
         df,
         _P,
-        fields=F.try_variant_get(v, "$", "map<string,variant>"),
+        keys=F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")),
         closed=_c("text").rlike(r"\}[\x00-\x20]*$"),
         pub=F.try_variant_get(v, "$.publisher", "variant"),
         t=F.try_variant_get(v, "$.time", "variant"),
         r=F.try_variant_get(v, "$.readings", "variant"),
     )
+    return df.drop(_P + "v")
 
 
 def _member_type(member: Column) -> Column:
@@ -105,12 +106,12 @@ def decode_payloads(df: DataFrame, value: str = "value", timestamp: str = "times
     )
     blank = is_blank(_c("text"))
     malformed = (
-        _c("fields").isNull()
+        _c("keys").isNull()
         | ~_c("closed")
         | _c("readings_not_array")
         | F.coalesce(_c("pub_type").startswith("OBJECT") | _c("pub_type").startswith("ARRAY"), F.lit(False))
     )
-    unknown = F.exists(F.map_keys(_c("fields")), lambda k: ~k.isin(*KEYS))
+    unknown = F.exists(_c("keys"), lambda k: ~k.isin(*KEYS))
     bad_readings = _c("readings_missing") | F.exists(
         _c("values"), lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
     )
@@ -141,7 +142,7 @@ def time_members(df: DataFrame, value: str = "value", mode: str = "lenient") ->
     Other rows are dropped. ``time`` is null when the text does not parse in ``mode``.
     """
     df = _parsed(df, value)
-    df = df.where(_c("fields").isNotNull() & _c("closed"))
+    df = df.where(_c("keys").isNotNull() & _c("closed"))
     df = bind(df, _P, time_text=_time_text(_c("t")))
     df = df.where(_c("time_text").isNotNull())
     out = df.select("*", _c("time_text").alias("time_text"), _time_value(_c("t"), mode).alias("time"))
