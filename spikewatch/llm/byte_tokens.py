@@ -22,6 +22,11 @@ _BLANK_BEFORE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
 _JOINED = 2_000
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    """A text's ids alone: what else the tokenizer returns takes a hundred times their memory, so it goes at once."""
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+
 @lru_cache(maxsize=2)
 def _loaded(definition: str) -> tuple[Tokenizer, np.ndarray]:
     """The tokenizer, and the length in bytes of each of its tokens."""
@@ -41,13 +46,12 @@ def _encode_parts(tokenizer: Tokenizer, sizes: np.ndarray, parts: list[str]) ->
     """
     counts = np.zeros(len(parts), np.int64)
     closed = np.fromiter((not p[-1].isspace() for p in parts), bool, len(parts))
-    open_ids = {int(i): tokenizer.encode(parts[i], add_special_tokens=False).ids for i in np.flatnonzero(~closed)}
+    open_ids = {int(i): _ids(tokenizer, parts[i]) for i in np.flatnonzero(~closed)}
     where = np.flatnonzero(closed)
-    groups = [where[i : i + _JOINED] for i in range(0, len(where), _JOINED)]
-    encoded = tokenizer.encode_batch_fast(["".join([parts[i] for i in g]) for g in groups], add_special_tokens=False)
     flat = []
-    for group, e in zip(groups, encoded):
-        ids = np.array(e.ids, np.uint32)
+    for first in range(0, len(where), _JOINED):
+        group = where[first : first + _JOINED]
+        ids = _ids(tokenizer, "".join([parts[i] for i in group]))
         ends = np.cumsum([len(parts[i].encode()) for i in group])
         stops = np.searchsorted(np.cumsum(sizes[ids]), ends, side="right")
         counts[group] = np.diff(stops, prepend=0)
@@ -80,7 +84,7 @@ def encode_texts(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarr
     openers, which = np.unique(index[first], return_inverse=True)
     counts, ids = _encode_parts(tokenizer, sizes, [" " + w for w in words])
     apart = [words[i] for i in openers] + texts.filter(pa.array(odd)).to_pylist()
-    alone = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(apart, add_special_tokens=False)]
+    alone = [_ids(tokenizer, x) for x in apart]
     counts = np.concatenate([counts, np.array([len(x) for x in alone], np.int64)])
     index[first] = len(words) + which
     index[first[odd]] = len(words) + len(openers) + np.arange(odd.sum())
