@@ -2,7 +2,10 @@
 
 The payload text is parsed once per record into a VARIANT (``try_parse_json``),
 which rejects broken JSON, single quotes, bare ``NaN`` and duplicate keys, and
-keeps each value's JSON type. All checks then read that one parsed value.
+keeps each value's JSON type. All checks then read that one parsed value. The
+parser stops after the first value, so the text is parsed as the first element of
+an array whose second is the text's own digest: if anything follows the payload's
+value, the digest isn't found in its place.
 
 Decode rules, with the first reason that applies:
 
@@ -16,10 +19,10 @@ Decode rules, with the first reason that applies:
   read as its JSON text and cast to a double, so a boolean, object or array
   element fails the cast like any other non-number.
 * ``bad_time``: time text that is neither all digits (epoch milliseconds) nor
-  ``yyyy-MM-dd HH:mm:ss.F`` in the chosen mode; a JSON integer is epoch
+  ``yyyy-MM-dd HH:mm:ss.F`` in the chosen mode; a JSON number is epoch
   milliseconds; a missing or null time takes the record's broker timestamp.
 
-A numeric or boolean publisher becomes its text; a missing one is null.
+A numeric or boolean publisher becomes its text as written; a missing one is null.
 """
 
 from __future__ import annotations
@@ -35,6 +38,11 @@ INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 _P = "_pl_"
 
+# Characters that no decimal number has.
+_NOT_DECIMAL = r"[^0-9eE+.\x20-]"
+# The digits given as publisher, as they stand in the payload.
+_PUBLISHER_NUMBER = r'''(?<!\\)"publisher"\s*:\s*(-?[0-9][0-9.eE+-]*)'''
+
 
 def _c(name: str) -> Column:
     return F.col(_P + name)
@@ -47,18 +55,20 @@ def is_blank(text: Column) -> Column:
 
 def _parsed(df: DataFrame, value: str) -> DataFrame:
     text = F.col(value).cast("string")
-    df = bind(df, _P, text=text, v=F.try_parse_json(text))
+    df = bind(df, _P, text=text, digest=F.sha2(text, 256))
+    whole = F.concat(F.lit("["), _c("text"), F.lit(',"'), _c("digest"), F.lit('"]'))
+    df = bind(df, _P, v=F.try_parse_json(whole))
     v = _c("v")
     df = bind(
         df,
         _P,
-        keys=F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")),
-        closed=_c("text").rlike(r"\}[\x00-\x20]*$"),
-        pub=F.try_variant_get(v, "$.publisher", "variant"),
-        t=F.try_variant_get(v, "$.time", "variant"),
-        r=F.try_variant_get(v, "$.readings", "variant"),
+        keys=F.map_keys(F.try_variant_get(v, "$[0]", "map<string,variant>")),
+        closed=F.coalesce(F.try_variant_get(v, "$[1]", "string") == _c("digest"), F.lit(False)),
+        pub=F.try_variant_get(v, "$[0].publisher", "variant"),
+        t=F.try_variant_get(v, "$[0].time", "variant"),
+        r=F.try_variant_get(v, "$[0].readings", "variant"),
     )
-    return df.drop(_P + "v")
+    return df.drop(_P + "v", _P + "digest")
 
 
 def _member_type(member: Column) -> Column:
@@ -79,11 +89,21 @@ def _time_value(t: Column, mode: str) -> Column:
     def by_kind(kind: Column) -> Column:
         integral = times.from_epoch_millis(F.try_variant_get(t, "$", "bigint"))
         text = times.text_time(F.try_variant_get(t, "$", "string"), mode)
-        return F.when(kind.isin(*INTEGRAL_TYPES), integral).when(kind == "STRING", text)
+        number = times.from_epoch_millis(F.try_variant_get(t, "$", "decimal(38,3)"))
+        fraction = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+        return F.when(kind.isin(*INTEGRAL_TYPES), integral).when(kind == "STRING", text).when(fraction, number)
 
     return let(_member_type(t), by_kind)
 
 
+def _publisher_text() -> Column:
+    """The publisher as text; a number keeps its digits, which parsing would rewrite."""
+    text = F.try_variant_get(_c("pub"), "$", "string")
+    written = F.nullif(F.regexp_extract(_c("text"), _PUBLISHER_NUMBER, 1), F.lit(""))
+    is_number = ~_c("pub_type").isin("STRING", "BOOLEAN", "VOID")
+    return F.when(is_number, F.coalesce(written, text)).otherwise(text)
+
+
 def decode_payloads(df: DataFrame, value: str = "value", timestamp: str = "timestamp", mode: str = "lenient") -> DataFrame:
     """Adds ``publisher, time, readings, reason, payload`` decoded from the ``value`` column.
 
@@ -97,7 +117,7 @@ def decode_payloads(df: DataFrame, value: str = "value", timestamp: str = "times
     df = bind(
         df,
         _P,
-        values=F.transform(readings_array, lambda e: e.try_cast("double")),
+        values=F.transform(readings_array, lambda e: F.when(~e.rlike(_NOT_DECIMAL), e.try_cast("double"))),
         readings_missing=_is_null_member(_c("r")),
         readings_not_array=~_is_null_member(_c("r")) & readings_array.isNull(),
         pub_type=_member_type(_c("pub")),
@@ -127,7 +147,7 @@ def decode_payloads(df: DataFrame, value: str = "value", timestamp: str = "times
     ok = _c("reason").isNull()
     out = df.select(
         "*",
-        F.when(ok, F.try_variant_get(_c("pub"), "$", "string")).alias("publisher"),
+        F.when(ok, _publisher_text()).alias("publisher"),
         F.when(ok, F.when(_c("time_missing"), F.col(timestamp)).otherwise(_c("time_value"))).alias("time"),
         F.when(ok, _c("values")).alias("readings"),
         _c("reason").alias("reason"),

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.binding import let
 
-LENIENT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d+$"
-FRACTION_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}$"
-DIGITS_PATTERN = r"^\d+$"
+LENIENT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d+\z"
+FRACTION_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}\z"
+DIGITS_PATTERN = r"^\d+\z"
 
 # Instants from 0001-01-01 to 9999-12-31, in milliseconds since the epoch.
 MIN_MILLIS = -62135596800000
@@ -40,7 +40,7 @@ def _in_range(millis: Column) -> Column:
 
 def from_epoch_millis(millis: Column) -> Column:
     """Epoch milliseconds to a timestamp; null outside years 1 to 9999."""
-    return F.when(_in_range(millis), F.timestamp_millis(millis))
+    return F.when(_in_range(millis), F.timestamp_micros((millis * 1000).cast("long")))
 
 
 def _with_fields(text: Column, pattern: str, body) -> Column:

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from spikewatch.functions import payloads
 from spikewatch.operators import ingest as I
 from spikewatch.schemas import RAW
 from spikewatch.sources import tables as tb
@@ -13,8 +14,8 @@ from tests import brute_decode as B
 T0 = dt.datetime(2025, 6, 10, 12, 0, 0)
 
 
-def records(spark, payloads):
-    rows = [(None, None if p is None else p.encode("utf-8"), "plant.readings", 0, i, T0) for i, p in enumerate(payloads)]
+def records(spark, texts):
+    rows = [(None, None if p is None else p.encode("utf-8"), "plant.readings", 0, i, T0) for i, p in enumerate(texts)]
     return spark.createDataFrame(rows, RAW)
 
 
@@ -175,3 +176,29 @@ def test_normalize_times_matches_brute_force(spark, tables_root, mode):
             when = when.astimezone(dt.timezone.utc).replace(tzinfo=None)
         want[(rec.topic, rec.partition, rec.offset)] = (text, when)
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "text, publisher, reason",
+    [
+        # Deliberately faulty or unusual payloads, made up for the test.
+        ('{"publisher":"a","readings":[1]} junk}', None, "malformed"),
+        ('{"publisher":"a","readings":[1]},{"publisher":"a","readings":[1]}', None, "malformed"),
+        ('{"publisher":"a","readings":[1]}]', None, "malformed"),
+        (' {"publisher":"a","readings":[1]}\n', "a", None),
+        ('{"publisher":"a","readings":[1],"time":1749214648183.0}', "a", None),
+        ('{"publisher":"a","readings":[1],"time":1.749214648183e12}', "a", None),
+        ('{"publisher":"a","readings":[1],"time":"2025-06-06 12:57:28.183\\n"}', None, "bad_time"),
+        ('{"publisher":"a","readings":["1d"]}', None, "bad_readings"),
+        ('{"publisher":"a","readings":["0x1p3"]}', None, "bad_readings"),
+        ('{"publisher":"a","readings":["1.5e0", 2]}', "a", None),
+        ('{"publisher":1.50,"readings":[1]}', "1.50", None),
+        ('{"publisher": 1e3,"readings":[1]}', "1e3", None),
+    ],
+)
+def test_strict_payloads(spark, text, publisher, reason):
+    row = spark.createDataFrame([(text.encode(),)], "value binary").selectExpr("value", "timestamp'2025-06-20' as timestamp")
+    out = payloads.decode_payloads(row).selectExpr("publisher", "reason", "unix_millis(time) as ms").first()
+    assert (out.publisher, out.reason) == (publisher, reason)
+    if "1749214648183" in text or "e12" in text:
+        assert out.ms == 1749214648183
