@@ -100,5 +100,24 @@ def test_merged_batch_output_has_the_same_rows_in_fewer_files(spark, tables_root
     ST.run_to_end(ST.start_ingest(source, work + "/a", work + "/ca", trigger=None, preview_rows=0))
     ST.run_to_end(ST.start_ingest(source, work + "/b", work + "/cb", trigger=None, preview_rows=0, output_files=1))
     assert rows(ST.read_ingested(spark, work + "/b")) == rows(ST.read_ingested(spark, work + "/a"))
-    files = glob.glob(work + "/b/batch=0/outcome=*/*.parquet")
+    files = glob.glob(work + "/b/outcome=*/run=*/batch=0/*.parquet")
     assert len(files) <= 2
+
+
+def test_streams_share_a_target_and_keep_all_rows(spark):
+    import datetime as dt
+
+    from spikewatch.schemas import RAW
+    from spikewatch.sources import store
+
+    work = tempfile.mkdtemp(prefix="shared-")
+    now = dt.datetime(2025, 6, 20, 12, 0, 0)
+    for name, offsets in (("a", [1, 2, 3]), ("b", [4, 5])):
+        rows_in = [(None, b'{"publisher":"p","readings":[1]}' if o != 5 else b"broken", "plant.readings", 0, o, now) for o in offsets]
+        spark.createDataFrame(rows_in, RAW).write.parquet(f"{work}/{name}")
+        source = topics.read_topics(spark, f"{work}/{name}", streaming=True)
+        for _ in range(2):  # the second start finds nothing new
+            ST.run_to_end(ST.start_ingest(source, work + "/out", f"{work}/checkpoint-{name}", trigger=None, preview_rows=0))
+    assert ST.read_ingested(spark, work + "/out").count() == 4
+    assert ST.read_quarantine(spark, work + "/out").count() == 1
+    assert store.scan_results(spark, work + "/out/outcome=results").count() == 4
