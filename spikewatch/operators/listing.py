@@ -28,14 +28,18 @@ SORT_FIELDS = ("id", "publisher", "time", "stats.median", "stats.mean", "stats.s
 DIRECTIONS = ("asc", "desc")
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 2000
-# Most rows the final merge of a top-k may receive (k rows from every input split);
+# Most rows the final merge of a top-k may receive (k rows from every shuffle partition);
 # beyond it, pages are served from the numbered ordering instead.
 TOP_K_ROWS = 10_000_000
 
 
 def top_k_fits(df: DataFrame, k: int) -> bool:
     """Whether a top-``k`` of ``df`` keeps the one merging task within ``TOP_K_ROWS`` rows."""
-    return k * df.rdd.getNumPartitions() <= TOP_K_ROWS
+    return k * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= TOP_K_ROWS
+
+
+#: Stands for every publisher where null names the missing one.
+ALL = object()
 
 
 @dataclass(frozen=True)
@@ -97,10 +101,9 @@ def page_results(
     return top.select(place.cast("long").alias("place"), *results.columns)
 
 
-def page_counts(results: DataFrame, size: int = DEFAULT_PAGE_SIZE, publisher: str | None = None,
-                all_rows: bool = True) -> DataFrame:
-    """``size, total_elements, total_pages`` for a listing (all rows, or one publisher)."""
-    rows = results if all_rows else filter_by_publisher(results, publisher)
+def page_counts(results: DataFrame, size: int = DEFAULT_PAGE_SIZE, publisher: str | None = ALL) -> DataFrame:
+    """``size, total_elements, total_pages`` for a listing: all rows, or one publisher's (null is one too)."""
+    rows = results if publisher is ALL else filter_by_publisher(results, publisher)
     total = rows.agg(F.count(F.lit(1)).alias("total_elements"))
     return total.select(
         F.lit(size).cast("int").alias("size"),
@@ -177,8 +180,7 @@ def with_places(df: DataFrame, orders: Sequence[Column], name: str = "place",
     The sorted rows are checkpointed to the shared checkpoint folder so that the
     counts and the rows come from one materialisation, whatever runs twice.
     The broadcast table of partition start offsets holds one row per partition.
-    The range partitions are at least as many as the input's splits, so each
-    holds about one split's worth of rows whatever the table's size.
+    There are as many range partitions as the session has shuffle partitions.
 
     With ``group_cols``, places count within each group (null is a group):
     the rows are ordered by the groups first, and each row's place is its
@@ -188,7 +190,7 @@ def with_places(df: DataFrame, orders: Sequence[Column], name: str = "place",
     """
     spark = df.sparkSession
     work_root(spark)
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = [F.col(g).asc_nulls_first() for g in group_cols] + list(orders)
     part = F.spark_partition_id()
     s = (
@@ -241,7 +243,7 @@ def page_walk(results: DataFrame, sort: Sequence[str] | None = ("time,asc",), si
 
     Equivalent to requesting pages 0, 1, 2, ... in turn, computed in one pass.
     """
-    placed = with_places(results.select(*RESULT_COLUMNS), order_columns(parse_sort(sort)))
+    placed = with_places(results.select("id", "publisher", "time", "stats"), order_columns(parse_sort(sort)))
     return placed.select(
         "id",
         (F.floor(F.col("place") / size)).cast("int").alias("page"),
