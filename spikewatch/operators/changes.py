@@ -11,8 +11,9 @@ as this rule, computed for every id at once:
 
 The log is reduced to one row per id by a single aggregation of ``max_by``
 terms, whose partial step runs before the shuffle, so an id changed millions of
-times costs one row per task. The reduced log meets the collection in one
-full outer join on ``id``, a unique key on both sides.
+times costs one row per task. The collection is left-joined to the reduced log, so a
+small log can be broadcast and the collection stays where it is; ids that the log
+adds are found by an anti join against the stored ids alone.
 """
 
 from __future__ import annotations
@@ -47,16 +48,16 @@ def reduce_changes(changes: DataFrame, ops: Iterable[str] = OPS) -> DataFrame:
 def merge_changes(results: DataFrame, changes: DataFrame, ops: Iterable[str] = OPS) -> DataFrame:
     """The collection after applying the ``ops`` changes of the log in ``change_id`` order."""
     reduced = reduce_changes(changes, ops)
-    stored = results.select(*RESULT_COLUMNS).withColumn("_stored", F.lit(True))
-    joined = stored.join(reduced, "id", "full_outer")
-    exists = F.when(F.col("_reset_op").isNotNull(), F.col("_reset_op").isin("POST", "PUT")).otherwise(
-        F.coalesce(F.col("_stored"), F.lit(False))
-    )
+    made = F.col("_reset_op").isin("POST", "PUT")
+    joined = results.select(*RESULT_COLUMNS).join(reduced, "id", "left").where(F.coalesce(made, F.lit(True)))
     fields = [
         F.when(F.col("_set_" + f).isNotNull(), F.col("_set_" + f)["v"]).otherwise(F.col(f)).alias(f)
         for f in RESULT_FIELDS
     ]
-    return joined.where(exists).select("id", *fields)
+    added = reduced.where(made).join(results.select("id"), "id", "left_anti")
+    return joined.select("id", *fields).unionByName(
+        added.select("id", *[F.col("_set_" + f)["v"].alias(f) for f in RESULT_FIELDS])
+    )
 
 
 def insert_results(results: DataFrame, changes: DataFrame) -> DataFrame:
