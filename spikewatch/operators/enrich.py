@@ -84,16 +84,10 @@ def mad_detector(method: str = MAD_METHOD, threshold: float = MAD_THRESHOLD) ->
 DEFAULT_DETECTORS = (mad_detector(),)
 
 
-def detectors_from_config(config: DataFrame, max_detectors: int = 64) -> list[Detector]:
-    """Reads an ordered detector list from a ``(position, method, threshold)`` table.
-
-    The table is configuration, a handful of rows; its size is checked before it
-    is brought to the driver to build the column expressions.
-    """
-    rows = config.select("position", "method", "threshold").orderBy("position").limit(max_detectors + 1).collect()
-    if len(rows) > max_detectors:
-        raise ValueError(f"detector configuration holds more than {max_detectors} rows")
-    return [mad_detector(r["method"], r["threshold"]) for r in rows]
+def detector_list(config: DataFrame) -> Column:
+    """A ``(position, method, threshold)`` table as one ordered array, the same on every row."""
+    entry = F.struct("position", "method", F.col("threshold").cast("double").alias("threshold"))
+    return config.agg(F.sort_array(F.collect_list(entry))).scalar()
 
 
 def _outliers(readings: str, detectors: Sequence[Detector]) -> Column:
@@ -175,6 +169,48 @@ def apply_detectors(
     return _drop_bound(out.withColumn("outliers", _outliers(readings, detectors)))
 
 
+def apply_detector_table(df: DataFrame, config: DataFrame, readings: str = "readings") -> DataFrame:
+    """Adds ``outliers``: one entry for each MAD detector of a configuration table, however many it lists."""
+    out = _bind(_with_median_and_mad(df, readings), detectors=detector_list(config))
+
+    def entry(d: Column) -> Column:
+        flagged = S.flagged_readings(F.col(readings), _c("median"), _c("mad"), d["threshold"])
+        return F.struct(d["method"].alias("detectionMethod"), flagged.alias("readings"))
+
+    return _drop_bound(out.withColumn("outliers", F.transform(_c("detectors"), entry)))
+
+
+def detector_agreement(messages: DataFrame, config: DataFrame) -> DataFrame:
+    """Per message, the groups of configured detectors that flag exactly the same readings.
+
+    Each row has the group's ``positions`` and ``methods`` in the configured order, and
+    the 0-based places in ``readings`` that they flag. Groups form within the row;
+    nothing is shuffled.
+    """
+    out = _bind(_with_median_and_mad(messages, "readings"), detectors=detector_list(config))
+    outlying = F.transform(
+        "readings", lambda x, i: F.struct(i.alias("place"), S.mad_score(x, _c("median"), _c("mad")).alias("score"))
+    )
+
+    def flags(d: Column) -> Column:
+        over = F.filter(_c("scores"), lambda s: S.is_flagged(s["score"], d["threshold"]))
+        return F.struct(d["position"].alias("position"), d["method"].alias("method"), over["place"].alias("flagged"))
+
+    out = _bind(out, scores=outlying)
+    out = _bind(out, flags=F.transform(_c("detectors"), flags))
+
+    def group(flagged: Column) -> Column:
+        own = F.filter(_c("flags"), lambda f: f["flagged"] == flagged)
+        return F.struct(
+            F.get(own, 0)["position"].alias("first_position"),
+            own["position"].alias("positions"),
+            own["method"].alias("methods"),
+            flagged.alias("flagged"),
+        )
+
+    return out.select("message_id", F.inline(F.transform(F.array_distinct(_c("flags")["flagged"]), group)))
+
+
 def enrich_messages(
     df: DataFrame, detectors: Sequence[Detector] = DEFAULT_DETECTORS, readings: str = "readings"
 ) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikewatch.operators.enrich import first_entry
+from spikewatch.operators.enrich import first_entry, mad_outliers, readings_median
 from spikewatch.schemas import MAD_METHOD
 
 
@@ -61,13 +61,47 @@ def payload_retry_counts(records: DataFrame) -> DataFrame:
     """Per topic: records, distinct payloads, and records whose payload also landed at another offset.
 
     Producer retries land the same payload at several offsets; each offset is a
-    separate record. Records are counted once per ``(topic, partition, offset)``.
+    separate record. A null value is a record without a payload. Records are counted once per ``(topic, partition, offset)``.
     Two aggregations, each with a partial step before its shuffle: payload
     copies are counted per ``(topic, payload)``, then summed per topic.
     """
     per_payload = records.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("_n"))
+    retried = (F.col("_n") > 1) & F.col("value").isNotNull()
     return per_payload.groupBy("topic").agg(
         F.sum("_n").alias("records"),
-        F.count(F.lit(1)).alias("distinct_payloads"),
-        F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(F.lit(0))).alias("retried_records"),
+        F.count("value").alias("distinct_payloads"),
+        F.sum(F.when(retried, F.col("_n")).otherwise(F.lit(0))).alias("retried_records"),
     )
+
+
+def outlier_bursts(messages: DataFrame, threshold: float = 0.25) -> DataFrame:
+    """Per publisher and UTC hour: readings, flagged readings, their share, and whether a burst is on or starts.
+
+    A burst is a share above ``threshold``; it starts if the publisher's previous hour
+    with messages had none. Rows are added up by hour before anything is ordered.
+    """
+    hour = F.timestamp_micros(F.floor(F.unix_micros("time") / F.lit(3600000000)).cast("long") * 3600000000)
+    hourly = mad_outliers(messages).groupBy("publisher", hour.alias("hour")).agg(
+        F.sum(F.size("readings")).alias("readings"), F.sum(F.size(F.col("outlier")["readings"])).alias("flagged")
+    )
+    share = F.when(F.col("readings") > 0, F.col("flagged") / F.col("readings"))
+    before = F.lag("burst").over(Window.partitionBy("publisher").orderBy("hour"))
+    rated = hourly.withColumn("share", share).withColumn("burst", F.coalesce(F.col("share") > threshold, F.lit(False)))
+    return rated.withColumn("started", F.col("burst") & ~F.coalesce(before, F.lit(False)))
+
+
+def publisher_daily_stats(messages: DataFrame) -> DataFrame:
+    """Per publisher and UTC day: messages, readings, and ``level``, the exact median of the messages' medians.
+
+    Messages without readings count, but have no median. The aggregation counts equal
+    medians before the shuffle.
+    """
+    median = F.when(F.size("readings") > 0, F.col("median"))
+    daily = readings_median(messages).withColumn("_m", median).groupBy("publisher", utc_day(F.col("time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum(F.size("readings")).alias("readings"),
+        F.expr("percentile_disc(0.5) within group (order by _m)").alias("_low"),
+        F.expr("percentile_disc(0.5) within group (order by _m desc)").alias("_high"),
+    )
+    level = F.col("_low") + 0.5 * (F.col("_high") - F.col("_low"))
+    return daily.select("publisher", "day", "messages", "readings", level.alias("level"))

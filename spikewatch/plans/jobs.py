@@ -73,8 +73,13 @@ def mad_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every detector of the configured list over every message."""
-    detectors = E.detectors_from_config(tb.read_table(spark, data_dir, "detector_config"))
-    return E.apply_detectors(_messages(spark, data_dir), detectors).select("message_id", "outliers")
+    config = tb.read_table(spark, data_dir, "detector_config")
+    return E.apply_detector_table(_messages(spark, data_dir), config).select("message_id", "outliers")
+
+
+def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which configured detectors flag the same readings of a message."""
+    return E.detector_agreement(_messages(spark, data_dir), tb.read_table(spark, data_dir, "detector_config"))
 
 
 def enrich_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,6 +419,16 @@ def publisher_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.publisher_outlier_rates(scan_results(spark, data_dir))
 
 
+def outlier_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a publisher's share of flagged readings is high."""
+    return R.outlier_bursts(_messages(spark, data_dir))
+
+
+def publisher_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher and day: messages, readings and the median of message medians."""
+    return R.publisher_daily_stats(_messages(spark, data_dir))
+
+
 def message_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages per topic and lag of message time behind broker time."""
     decoded = I.decode_records(I.distinct_records(_subscribed(spark, data_dir)))

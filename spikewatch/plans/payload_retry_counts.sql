@@ -4,6 +4,6 @@ WITH r AS (
 ), p AS (
   SELECT topic, value, count(*) AS n FROM r GROUP BY topic, value
 )
-SELECT topic, sum(n)::BIGINT AS records, count(*) AS distinct_payloads,
-       sum(CASE WHEN n > 1 THEN n ELSE 0 END)::BIGINT AS retried_records
+SELECT topic, sum(n)::BIGINT AS records, count(value) AS distinct_payloads,
+       sum(CASE WHEN n > 1 AND value IS NOT NULL THEN n ELSE 0 END)::BIGINT AS retried_records
 FROM p GROUP BY topic

@@ -132,9 +132,70 @@ def test_enrichment_plan_has_no_shuffle_no_python_and_two_sorts(spark):
         assert plan.count("sort_array(") == 2
 
 
-def test_detector_configuration_is_ordered_and_bounded(spark):
-    config = spark.createDataFrame([(2, "b", 3.0), (1, "a", 2.0)], "position int, method string, threshold double")
-    assert [d.method for d in E.detectors_from_config(config)] == ["a", "b"]
-    too_many = spark.createDataFrame([(i, f"m{i}", 2.0) for i in range(5)], "position int, method string, threshold double")
-    with pytest.raises(ValueError):
-        E.detectors_from_config(too_many, max_detectors=4)
+def test_any_number_of_configured_detectors(spark):
+    config = spark.createDataFrame([(i, f"d{i}", float(i % 7)) for i in range(65)][::-1], "position int, method string, threshold double")
+    messages = spark.createDataFrame([(1, [1.0, 2.0, 3.0, 4.0, 50.0]), (2, [])], "message_id long, readings array<double>")
+    out = {r.message_id: r.outliers for r in E.apply_detector_table(messages, config).collect()}
+    want = {r.message_id: r.outliers for r in E.apply_detectors(messages, [E.mad_detector(f"d{i}", i % 7) for i in range(65)]).collect()}
+    assert out == want and len(out[1]) == 65
+
+
+def _median(values):
+    s = sorted(values)
+    low, high = s[(len(s) - 1) // 2], s[len(s) // 2]
+    return low + 0.5 * (high - low)
+
+
+def _flagged(readings, threshold):
+    if not readings:
+        return []
+    m = _median(readings)
+    mad = _median([abs(x - m) for x in readings])
+    return [i for i, x in enumerate(readings) if (x != m if mad == 0 else abs(x - m) / mad > threshold)]
+
+
+def test_detector_and_publisher_reports_equal_plain_python(spark, tables_root):
+    import math
+    from collections import defaultdict
+
+    from spikewatch.plans import jobs
+
+    data = f"{tables_root}/odd"
+    messages = spark.read.parquet(f"{data}/messages.parquet").selectExpr(
+        "message_id", "publisher", "unix_micros(time) as t", "readings"
+    ).collect()
+    config = sorted(tuple(r) for r in spark.read.parquet(f"{data}/detector_config.parquet").select("position", "method", "threshold").collect())
+
+    groups = {}
+    for m in messages:
+        by_places = defaultdict(list)
+        for position, method, threshold in config:
+            by_places[tuple(_flagged(m.readings, threshold))].append((position, method))
+        for places, own in by_places.items():
+            groups[m.message_id, own[0][0]] = ([p for p, _ in own], [n for _, n in own], list(places))
+    got = {(r.message_id, r.first_position): (r.positions, r.methods, r.flagged) for r in jobs.detector_agreement(spark, data).collect()}
+    assert got == groups
+
+    hours, days = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0, []])
+    for m in messages:
+        hour = hours[m.publisher, m.t // 3_600_000_000]
+        hour[0] += len(m.readings)
+        hour[1] += len(_flagged(m.readings, 2))
+        day = days[m.publisher, m.t // 86_400_000_000]
+        day[0] += 1
+        day[1] += len(m.readings)
+        day[2] += [_median(m.readings)] if m.readings else []
+    want, last = {}, {}
+    for (publisher, hour), (n, flagged) in sorted(hours.items(), key=lambda x: x[0][1]):
+        burst = n > 0 and flagged / n > 0.25
+        want[publisher, hour] = (n, flagged, burst, burst and not last.get(publisher, False))
+        last[publisher] = burst
+    bursts = jobs.outlier_bursts(spark, data).selectExpr("*", "unix_micros(hour) div 3600000000 as h").collect()
+    assert {(r.publisher, r.h): (r.readings, r.flagged, r.burst, r.started) for r in bursts} == want
+
+    daily = jobs.publisher_daily_stats(spark, data).selectExpr("*", "unix_date(day) as d").collect()
+    assert len(daily) == len(days)
+    for r in daily:
+        n, readings, medians = days[r.publisher, r.d]
+        assert (r.messages, r.readings) == (n, readings)
+        assert r.level is None if not medians else math.isclose(r.level, _median(medians), rel_tol=1e-12)
