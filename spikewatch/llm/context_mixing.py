@@ -28,20 +28,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.llm.batches import SLICE_BYTES, text_slices
+from spikewatch.llm.batches import text_slices
 from spikewatch.llm.tables import written
 from spikewatch.llm.word_hashes import coded_words, mix
 
 #: Contexts of 0 to 5 bytes, each with a table of 2 ** TABLE_BITS pairs of counts.
 ORDERS = 6
-TABLE_BITS = 20
+TABLE_BITS = 18
+#: Bytes of text whose words are looked up together.
+BLOCK_BYTES = 32_000_000
 #: Distinct words that one task learns from.
 TASK_WORDS = 1_000_000
 
 #: Share of a word's probability that comes from the text itself, once it is long.
 OWN_SHARE = 0.25
 
-_BATCH_WORDS = 20_000
+_BATCH_WORDS = 50_000
 _GATES = ORDERS + 1
 _LEVELS = 33
 _RATE = 0.02
@@ -83,19 +85,20 @@ def _bits(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return np.repeat(owner, 8), np.tile(np.arange(8), len(values)), bits.reshape(-1), slots.reshape(ORDERS, -1)
 
 
-def _inputs(counts: np.ndarray, slots: np.ndarray, own: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """(predictions of each order as logits, gate): the gate is how many orders have seen the context.
+def _logit(counts: np.ndarray) -> np.ndarray:
+    """What pairs of counts predict; 0 where nothing was seen."""
+    return np.log((counts[..., 1] + np.float32(0.2)) / (counts[..., 0] + np.float32(0.2)))
 
-    ``own`` holds the bits to take out of the counts, for words that are part of them.
-    """
-    logits, gate = np.empty(slots.shape, np.float32), np.zeros(slots.shape[1], np.int64)
-    for order, index in enumerate(slots):
-        zeros, ones = counts[order, index, 0], counts[order, index, 1]
-        if own is not None:
-            ones, zeros = np.maximum(ones - own, 0), np.maximum(zeros - (1 - own), 0)
-        logits[order] = np.log((ones + 0.2) / (zeros + 0.2))
-        gate += (ones + zeros) > 0
-    return logits, gate
+
+def _inputs_without(counts: np.ndarray, slots: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The predictions of each order as logits, with the bits ``own`` taken out of the counts they are part of."""
+    taken = np.stack([1 - own, own], axis=1).astype(np.float32)
+    return np.stack([_logit(np.maximum(counts[order][index] - taken, 0)) for order, index in enumerate(slots)])
+
+
+def _gate(logits: np.ndarray) -> np.ndarray:
+    """How many orders have an opinion."""
+    return np.count_nonzero(logits, axis=0)
 
 
 def _level(logit: np.ndarray) -> np.ndarray:
@@ -108,12 +111,12 @@ def _chance(logit: np.ndarray) -> np.ndarray:
 
 def spell(model: Speller, words: list[str]) -> np.ndarray:
     """The log10 probability of each word's spelling, its end included."""
-    out = []
+    out, table = [], _logit(model.counts)
     for first in range(0, len(words), _BATCH_WORDS):
         part = words[first : first + _BATCH_WORDS]
         owner, place, bit, slots = _bits(part)
-        logits, gate = _inputs(model.counts, slots, None)
-        mixed = np.einsum("ob,bo->b", logits, model.weights[gate, place])
+        logits = np.stack([table[order][index] for order, index in enumerate(slots)])
+        mixed = np.einsum("ob,bo->b", logits, model.weights[_gate(logits), place])
         chance = (_chance(mixed) + model.refined[place, _level(mixed)]) / 2
         out.append(np.bincount(owner, np.log10(np.where(bit, chance, 1 - chance)), len(part)))
     return np.concatenate(out) if out else np.zeros(0)
@@ -158,7 +161,7 @@ def learn_spelling(words: DataFrame, n_words: int) -> Speller:
         for part in _words(batches):
             _, _, bit, slots = _bits(part)
             for order in range(ORDERS):
-                np.add.at(total[order], 2 * slots[order] + bit, np.float32(1))
+                total[order] += np.bincount(2 * slots[order] + bit, minlength=total.shape[1])
         yield from _parts(total)
 
     counts = _summed(dealt.mapInArrow(count, "part long, data binary"), np.float32).reshape(counts.shape)
@@ -169,11 +172,13 @@ def learn_spelling(words: DataFrame, n_words: int) -> Speller:
         learned, seen, n = weights.copy(), np.zeros((2, 8, _LEVELS)), 0
         for part in _words(batches):
             _, place, bit, slots = _bits(part)
-            logits, gate = _inputs(shared.value, slots, bit)
+            logits = _inputs_without(shared.value, slots, bit)
+            gate = _gate(logits)
             for some in np.array_split(np.arange(len(bit)), max(1, len(bit) // 4096)):
                 x, cell = logits[:, some], gate[some] * 8 + place[some]
                 mixed = np.einsum("ob,bo->b", x, learned.reshape(-1, ORDERS)[cell])
-                np.add.at(seen, (bit[some], place[some], _level(mixed)), 1)
+                cells = (bit[some] * 8 + place[some]) * _LEVELS + _level(mixed)
+                seen += np.bincount(cells, minlength=seen.size).reshape(seen.shape)
                 error = bit[some] - _chance(mixed)
                 size = np.maximum(np.bincount(cell, minlength=_GATES * 8), 1)[:, None]
                 step = np.stack([np.bincount(cell, error * row, _GATES * 8) for row in x], axis=1)
@@ -183,6 +188,7 @@ def learn_spelling(words: DataFrame, n_words: int) -> Speller:
 
     sums = _summed(dealt.mapInArrow(adapt, "part long, data binary"), np.float64)
     weights = (sums[1 : 1 + weights.size] / sums[0]).reshape(weights.shape).astype(np.float32)
+    shared.destroy()
     zeros, ones = sums[1 + weights.size :].reshape(2, 8, _LEVELS)
     # Levels that were hardly seen stay near the prediction itself.
     refined = ((ones + 8 * refined) / (zeros + ones + 8)).astype(np.float32)
@@ -191,7 +197,7 @@ def learn_spelling(words: DataFrame, n_words: int) -> Speller:
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each block, with how often they stand in texts to learn from."""
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, size=BLOCK_BYTES):
         offsets, codes, words = coded_words(batch.column("text"))
         learn = ~batch.column("held_out").to_numpy(zero_copy_only=False)
         blocks, which = np.unique(batch.column("block").to_numpy(), return_inverse=True)
@@ -223,7 +229,7 @@ def _adapted(chance: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> np.n
     return np.log10((1 - share) * 10 ** chance[codes] + share * used / np.maximum(before, 1))
 
 
-def score_documents(docs: DataFrame, held_out: str, block_bytes: int = SLICE_BYTES) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Scores every whole text with a model learned from the rows where the SQL condition ``held_out`` is not true.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (tokens seen in
@@ -258,7 +264,7 @@ def score_documents(docs: DataFrame, held_out: str, block_bytes: int = SLICE_BYT
             )
 
     rated = totals.select("word", "n").mapInArrow(rate, "word string, known boolean, base double, chance double")
-    replies = found.select("block", "word").distinct().join(rated, "word")
+    replies = found.select("block", "word").join(rated, "word")
 
     def score(texts: pa.Table, words: pa.Table) -> pa.Table:
         out = []
