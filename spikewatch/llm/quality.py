@@ -9,6 +9,7 @@ time a run takes, not which documents are kept. Everything is a column expressio
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -61,7 +62,11 @@ def n_dup_lines(text: Column) -> Column:
 
 
 def n_repeat_words(text: Column) -> Column:
-    """Words in windows of three that occur twice or more in the text, the first time included.
+    return _repeated(words(text))
+
+
+def _repeated(found: Column) -> Column:
+    """Words in windows of three that occur twice or more among the words ``found``, the first time included.
 
     Windows are compared by hash. Hash and position share one long integer, so a
     primitive sort brings equal windows together.
@@ -94,29 +99,32 @@ def n_repeat_words(text: Column) -> Column:
         found = let(packed, lambda p: let(repeated(p, n), covered))
         return F.when(n >= 4, found).otherwise(F.lit(0).cast("long"))
 
-    return let(F.transform(words(text), lambda w: F.xxhash64(w)), count)
+    return let(F.transform(found, lambda w: F.xxhash64(w)), count)
 
 
 def _div(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def is_repetitive(text: Column) -> Column:
-    return 100 * n_repeat_words(text) > MAX_REPEATED_PERCENT * n_words(text)
+def default_rules(text: Column, measured: bool = False) -> list[Rule]:
+    """Too few words, repeated phrases, many symbols, words of odd length, repeated lines, few letters, shouting.
 
+    ``measured`` rules read the columns of :func:`measure_documents` in place of the text where they can.
+    """
 
-def default_rules(text: Column) -> list[Rule]:
-    """Too few words, repeated phrases, many symbols, words of odd length, repeated lines, few letters, shouting."""
-    full, n = whole(text), n_words(text)
+    def value(measure: Callable[[Column], Column]) -> Column:
+        return F.col(measure.__name__) if measured else measure(text)
+
+    full, n, chars = whole(text), value(n_words), value(word_chars)
     letters = F.length(F.regexp_replace(full, "\\P{L}+", ""))
     capitals = F.length(F.regexp_replace(full, "\\P{Lu}+", ""))
     return [
         Rule("too_short", n < MIN_WORDS),
-        Rule("repetitive", is_repetitive(text)),
-        Rule("symbols", 10 * n_symbols(text) > n),
-        Rule("word_length", (word_chars(text) > 15 * n) | (word_chars(text) < 2 * n)),
-        Rule("repeated_lines", 10 * n_dup_lines(text) > 3 * F.size(F.split(full, "\n"))),
-        Rule("few_letters", 2 * letters < word_chars(text)),
+        Rule("repetitive", 100 * value(n_repeat_words) > MAX_REPEATED_PERCENT * n),
+        Rule("symbols", 10 * value(n_symbols) > n),
+        Rule("word_length", (chars > 15 * n) | (chars < 2 * n)),
+        Rule("repeated_lines", 10 * value(n_dup_lines) > 3 * F.size(F.split(full, "\n"))),
+        Rule("few_letters", 2 * letters < chars),
         Rule("shouting", 2 * capitals > letters),
     ]
 
@@ -165,22 +173,19 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     base = {"too_short", "repetitive"}
-    others = order_rules(docs, [r for r in default_rules(text) if r.name not in base])
-    measured = docs.select(
-        F.col("doc_id"),
-        text,
-        F.inline(
-            F.array(
-                F.struct(
-                    n_words(text).alias("n_words"),
-                    word_chars(text).alias("word_chars"),
-                    n_symbols(text).alias("n_symbols"),
-                    n_dup_lines(text).alias("n_dup_lines"),
-                    n_repeat_words(text).alias("n_repeat_words"),
-                )
-            )
+    order = [r.name for r in order_rules(docs, [r for r in default_rules(text) if r.name not in base])]
+    others = sorted((r for r in default_rules(text, measured=True) if r.name in order), key=lambda r: order.index(r.name))
+    measures = let(
+        words(text),
+        lambda found: F.struct(
+            F.size(found).cast("long").alias("n_words"),
+            word_chars(text).alias("word_chars"),
+            n_symbols(text).alias("n_symbols"),
+            n_dup_lines(text).alias("n_dup_lines"),
+            _repeated(found).alias("n_repeat_words"),
         ),
     )
+    measured = docs.select("doc_id", text, F.inline(F.array(measures)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
