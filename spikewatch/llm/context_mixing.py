@@ -93,7 +93,9 @@ def _logit(counts: np.ndarray) -> np.ndarray:
 def _inputs_without(counts: np.ndarray, slots: np.ndarray, own: np.ndarray) -> np.ndarray:
     """The predictions of each order as logits, with the bits ``own`` taken out of the counts they are part of."""
     taken = np.stack([1 - own, own], axis=1).astype(np.float32)
-    return np.stack([_logit(np.maximum(counts[order][index] - taken, 0)) for order, index in enumerate(slots)])
+    pairs = counts.view(np.uint64).reshape(ORDERS, -1)  # both counts at once
+    seen = (np.take(pairs[order], index).view(np.float32).reshape(-1, 2) for order, index in enumerate(slots))
+    return np.stack([_logit(np.maximum(s - taken, 0)) for s in seen])
 
 
 def _gate(logits: np.ndarray) -> np.ndarray:
