@@ -9,8 +9,13 @@ gate selects; and the result is refined by a table of how often such mixed
 predictions came true. Weights and table are learned online, batch by batch, each
 word being predicted without its own contribution to the counts.
 
-Last, the model adapts to each text: a share of every word's probability is how often
-the text has used it so far.
+Last, the model adapts to each text. Words are also counted per kind of text, which is the
+hashed most frequent word of a text, so that languages and styles part. A word's
+probability mixes those of all kinds, each weighted by how well it has predicted the
+text's words so far; and a share of it is how often the text itself has used the word.
+Each word also names one word that has followed it. How far such a guess is trusted
+follows from those that came true before in the text, so passages known from other
+texts cost little.
 
 Word counts are exact and grow with the corpus: they are shuffled, and a block of
 texts gets only the counts of its own words. Context counts live in hashed tables of
@@ -25,6 +30,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +46,9 @@ BLOCK_BYTES = 32_000_000
 #: Distinct words that one task learns from.
 TASK_WORDS = 1_000_000
 
+#: Kinds of text that words are counted for.
+KINDS = 8
+
 #: Share of a word's probability that comes from the text itself, once it is long.
 OWN_SHARE = 0.25
 
@@ -49,6 +58,8 @@ _LEVELS = 33
 _RATE = 0.02
 _CHUNK = 1 << 16
 
+_BY_KIND = [f"kind{k}" for k in range(KINDS)]
+
 #: The end of a text, counted like a word. Words are never empty.
 END = ""
 
@@ -197,28 +208,91 @@ def learn_spelling(words: DataFrame, n_words: int) -> Speller:
     return Speller(counts, weights, np.clip(refined, 1e-6, 1 - 1e-6))
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A positive number for each word."""
+    return np.fromiter(((xxhash.xxh3_64_intdigest(w) >> 1) | 1 for w in words.to_pylist()), np.int64, len(words))
+
+
+def _kinds(n_texts: int, text: np.ndarray, counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The kind of each text, from how often it has each of its words; 0 without words."""
+    most = np.zeros(n_texts, np.int64)
+    np.maximum.at(most, text, counts * KINDS + (hashes >> 8) % KINDS)
+    return most % KINDS
+
+
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each block, with how often they stand in texts to learn from."""
+    """The words of each block, with how often they stand in texts to learn from, in all and per kind of text."""
     for batch in text_slices(batches, size=BLOCK_BYTES):
-        offsets, codes, words = coded_words(batch.column("text"))
+        offsets, words_in_order, words = coded_words(batch.column("text"))
+        hashes = _hashes(words)
         learn = ~batch.column("held_out").to_numpy(zero_copy_only=False)
         blocks, which = np.unique(batch.column("block").to_numpy(), return_inverse=True)
-        sizes = np.diff(offsets)
-        keys, index = np.unique(np.repeat(which, sizes) * len(words) + codes, return_inverse=True)
-        counts = np.bincount(index, np.repeat(learn, sizes), len(keys)).astype(np.int64)
+        size = max(len(words), 1)
+        owner = np.repeat(np.arange(len(which)), np.diff(offsets))
+        keys, counts = np.unique(owner * size + words_in_order, return_counts=True)
+        text, codes = keys // size, keys % size
+        kind = _kinds(len(which), text, counts, hashes[codes])
+        keys, index = np.unique(which[text] * size + codes, return_inverse=True)
+        found = np.bincount(index * KINDS + kind[text], counts * learn[text], len(keys) * KINDS).reshape(-1, KINDS).astype(np.int64)
+        found = np.concatenate([found, np.zeros((len(blocks), KINDS), np.int64)])
         ends = np.bincount(which, learn, len(blocks)).astype(np.int64)
+        # Of the words that follow a word in texts to learn from, the one with the largest hash.
+        follows = np.flatnonzero((owner[1:] == owner[:-1]) & learn[owner[1:]])
+        after = np.zeros(size, np.int64)
+        np.maximum.at(after, words_in_order[follows], hashes[words_in_order[follows + 1]])
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(np.concatenate([blocks[keys // max(len(words), 1)], blocks])),
-                pa.concat_arrays([words.take(pa.array(keys % max(len(words), 1))), pa.array([END] * len(blocks), words.type)]).cast(pa.string()),
-                pa.array(np.concatenate([counts, ends])),
+                pa.array(np.concatenate([blocks[keys // size], blocks])),
+                pa.concat_arrays([words.take(pa.array(keys % size)), pa.array([END] * len(blocks), words.type)]).cast(pa.string()),
+                pa.array(np.concatenate([found[: len(keys)].sum(axis=1), ends])),
+                pa.array(np.concatenate([after[keys % size], np.zeros(len(blocks), np.int64)])),
+                *map(pa.array, found.T.copy()),
             ],
-            names=["block", "word", "n"],
+            names=["block", "word", "n", "next", *_BY_KIND],
         )
 
 
+def _by_kind(counts: np.ndarray, totals: np.ndarray, distinct: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The probability of each word in each kind of text (kind, word); ``other`` shares what new words of a kind get."""
+    new = np.maximum(distinct, 1)[:, None]
+    return (counts + new * other) / (totals[:, None] + new)
+
+
+def _mixed_kinds(chances: np.ndarray, prior: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The probability of every word of some texts, with each kind weighted by how it predicted the words before."""
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    trust = np.empty((len(chances), len(codes)), np.float32)
+    for kind, chance in enumerate(chances):
+        step = np.log(chance)[codes]
+        before = np.cumsum(step) - step
+        trust[kind] = before - before[offsets[text]] + np.log(prior[kind])
+    trust -= trust.max(axis=0, initial=-np.inf)
+    np.exp(trust, out=trust)
+    return sum(t * chance[codes] for t, chance in zip(trust, chances)) / trust.sum(axis=0)
+
+
+def _guessed(chance: np.ndarray, offsets: np.ndarray, codes: np.ndarray, hashes: np.ndarray, after: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The probabilities ``chance`` of words, with what the word before each lets expect.
+
+    Guesses of rare and of frequent words are trusted apart, by how many came true in the text so far.
+    """
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    out = chance.copy()
+    behind = codes[:-1]
+    made = (text[1:] == text[:-1]) & (after[behind] > 0)
+    for gate in (seen[behind] < 2, (seen[behind] >= 2) & (seen[behind] < 20), seen[behind] >= 20):
+        place = np.flatnonzero(made & gate) + 1
+        hit = hashes[codes[place]] == after[codes[place - 1]]
+        first = np.searchsorted(text[place], text[place])
+        before = np.cumsum(hit) - hit
+        trust = (before - before[first] + 0.1) / (np.arange(len(place)) - first + 1)
+        trust = np.minimum(trust, 0.98)
+        out[place] = (1 - trust) * chance[place] + trust * hit
+    return out
+
+
 def _adapted(chance: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """log10 probabilities of words after adaptation to what their own text has used before them."""
+    """The probabilities ``chance`` of words after adaptation to what their own text has used before them."""
     sizes = np.diff(offsets)
     text = np.repeat(np.arange(len(sizes)), sizes)
     order = np.argsort(text * (codes.max(initial=0) + 1) + codes, kind="stable")
@@ -228,7 +302,7 @@ def _adapted(chance: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> np.n
     used = np.empty(len(codes), np.int64)
     used[order] = place - np.maximum.accumulate(np.where(first, place, 0))
     share = OWN_SHARE * before / (before + 50)
-    return np.log10((1 - share) * 10 ** chance[codes] + share * used / np.maximum(before, 1))
+    return (1 - share) * chance + share * used / np.maximum(before, 1)
 
 
 def score_documents(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -245,11 +319,15 @@ def score_documents(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYT
     block = F.pmod(F.xxhash64("doc_id", F.length(text)), F.lit(size // block_bytes + 1))
     flag = F.coalesce(F.expr(held_out), F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), flag.alias("held_out"), block.alias("block"))
-    found = written(texts.repartition("block").mapInArrow(_vocabulary, "block long, word string, n long"), "vocabulary")
-    totals = written(found.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    n_tokens, n_known, n_words, n_once = totals.selectExpr(
-        "sum(n)", "count_if(n > 0)", "count_if(n > 0 and word != '')", "count_if(n = 1)"
+    counts = ", ".join(f"{c} long" for c in _BY_KIND)
+    found = written(texts.repartition("block").mapInArrow(_vocabulary, f"block long, word string, n long, next long, {counts}"), "vocabulary")
+    totals = written(found.groupBy("word").agg(F.max("next").alias("next"), *[F.sum(c).alias(c) for c in ["n", *_BY_KIND]]), "words")
+    n_tokens, n_known, n_words, n_once, *kinds = totals.selectExpr(
+        "sum(n)", "count_if(n > 0)", "count_if(n > 0 and word != '')", "count_if(n = 1)",
+        *[f"coalesce(sum({c}), 0)" for c in _BY_KIND], *[f"count_if({c} > 0)" for c in _BY_KIND],
     ).first()
+    in_kind, distinct = np.array(kinds, float).reshape(2, KINDS)
+    prior = np.append((in_kind + 1) / (in_kind + 1).sum(), 1) / 2
     n_tokens = n_tokens or 0
     model = docs.sparkSession.sparkContext.broadcast(learn_spelling(totals.where("n > 0 and word != ''"), n_words))
     # A new word is about as likely as a word seen once.
@@ -259,28 +337,37 @@ def score_documents(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYT
         for batch in batches:
             n = batch.column("n").to_numpy()
             spelled = 10 ** spell(model.value, batch.column("word").to_pylist())
-            chance = np.log10(np.maximum((1 - fresh) * n / max(n_tokens, 1) + fresh * spelled, 1e-300))
+            share = n / max(n_tokens, 1)
+            chance = np.maximum((1 - fresh) * share + fresh * spelled, 1e-300)
+            other = np.maximum((share + spelled) / 2, 1e-300)
             base = np.log10((n + 1) / (n_tokens + n_known + 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), pa.array(n > 0), pa.array(base), pa.array(chance)], names=["word", "known", "base", "chance"]
+                [*map(batch.column, ["word", "n", "next", *_BY_KIND]), pa.array(n > 0), *map(pa.array, (base, chance, other))],
+                names=["word", "n", "next", *_BY_KIND, "known", "base", "chance", "other"],
             )
 
-    rated = totals.select("word", "n").mapInArrow(rate, "word string, known boolean, base double, chance double")
+    rated = totals.mapInArrow(rate, f"word string, n long, next long, {counts}, known boolean, base double, chance double, other double")
     replies = found.select("block", "word").join(rated, "word")
 
     def score(texts: pa.Table, words: pa.Table) -> pa.Table:
         out = []
+        counted = np.stack([words.column(c).to_numpy() for c in _BY_KIND])
+        chances = _by_kind(counted, in_kind, distinct, words.column("other").to_numpy())
+        chances = np.vstack([chances, words.column("chance").to_numpy()])  # and all kinds together
         for batch in text_slices(texts.to_batches()):
             offsets, codes, dictionary = coded_words(batch.column("text"))
             keys = pa.concat_arrays([dictionary, pa.array([END], dictionary.type)])
             place = pc.index_in(keys, words.column("word").cast(dictionary.type).combine_chunks()).to_numpy(zero_copy_only=False)
             known, base, chance = (words.column(c).to_numpy()[place].astype(float) for c in ("known", "base", "chance"))
+            seen, after = (words.column(c).to_numpy()[place] for c in ("n", "next"))
+            fitted = _mixed_kinds(chances[:, place], prior, offsets, codes)
             owner, n = np.repeat(np.arange(batch.num_rows), np.diff(offsets)), batch.num_rows
 
             def total(x: np.ndarray) -> np.ndarray:
                 return np.bincount(owner, x[codes], n) + x[-1]
 
-            scores = np.bincount(owner, _adapted(chance, offsets, codes), n) + chance[-1]
+            fitted = _guessed(_adapted(fitted, offsets, codes), offsets, codes, _hashes(dictionary), after, seen)
+            scores = np.bincount(owner, np.log10(fitted), n) + np.log10(chance[-1])
             tokens = np.diff(offsets) + 1
             size = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False) + 1
             out.append(

@@ -70,3 +70,25 @@ def test_spelling_is_a_distribution():
 
 def test_empty_table(docs_of):
     assert M.score_documents(docs_of([]), "false").collect() == []
+
+
+def test_word_probabilities_add_up_to_one():
+    rng = np.random.default_rng(2)
+    size, begin = 12, [3, 5, 3, 1]
+    hashes = np.arange(1, size + 1)
+    after, seen = rng.integers(0, size + 1, size), rng.integers(0, 40, size)
+    chances = rng.dirichlet(np.ones(size), 3)
+    total = 0
+    for last in range(size):
+        codes, offsets = np.array([*begin, last]), np.array([0, 0, len(begin) + 1])
+        mixed = M._mixed_kinds(chances, np.full(3, 1 / 3), offsets, codes)
+        total += M._guessed(M._adapted(mixed, offsets, codes), offsets, codes, hashes, after, seen)[-1]
+    assert total == pytest.approx(1, rel=1e-5)
+
+
+def test_passages_known_from_other_texts_cost_little(docs_of):
+    rng = random.Random(5)
+    passages = [" ".join(f"w{rng.randrange(9**9)}" for _ in range(60)) for _ in range(20)]
+    rows = [(5 * i + side, p) for i, p in enumerate(passages) for side in (1, 2)]
+    out = M.score_documents(docs_of(rows), "doc_id % 5 = 2").where("held_out").collect()
+    assert len(out) == 20 and all(r.score > 0.7 * r.base_score for r in out)
