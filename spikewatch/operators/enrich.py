@@ -260,6 +260,22 @@ def stored_results_with_outliers(results: DataFrame, method: str = MAD_METHOD) -
     return results.withColumn("flagged", F.size(entry["readings"])).where(F.col("flagged") > 0)
 
 
+def repair_stored_results(results: DataFrame) -> DataFrame:
+    """Stored rows with ``stats`` and ``outliers`` replaced by what the current detector gives for their readings.
+
+    Rows whose readings are null, or hold a null, NaN or infinite element, stay as they are.
+    """
+    finite = F.forall("readings", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < S.inf()))
+    usable = F.when(F.coalesce(finite, F.lit(False)), F.col("readings"))
+    rows = results.withColumnsRenamed({"stats": "_old_stats", "outliers": "_old_outliers"})
+    rows = _bind(rows, usable=usable)
+    rows = rows.withColumn("_usable", F.coalesce(_c("usable"), F.array().cast("array<double>")))
+    rows = rows.withColumn("_repaired", _c("usable").isNotNull())
+    fresh = enrich_messages(rows, readings="_usable")
+    new = {c: F.when(F.col("_repaired"), F.col(c)).otherwise(F.col(f"_old_{c}")) for c in ("stats", "outliers")}
+    return fresh.withColumns(new).select(*results.columns)
+
+
 def _close(stored: Column, fresh: Column, rel: float = 1e-9) -> Column:
     """Equal within ``rel`` relative error; NaN equals NaN; a null stored value is not equal."""
     both_nan = F.isnan(stored) & F.isnan(fresh)

@@ -165,6 +165,18 @@ def latest_per_publisher(results: DataFrame) -> DataFrame:
     return latest.select("publisher", *[c for c in RESULT_COLUMNS if c != "publisher"])
 
 
+def latest_results_with_totals(results: DataFrame) -> DataFrame:
+    """Every non-null publisher's results with its greatest time, ties included, and its number of results.
+
+    A null time counts as the earliest. Only one row per publisher is joined back.
+    """
+    tops = results.where(F.col("publisher").isNotNull()).groupBy(F.col("publisher").alias("_publisher")).agg(
+        F.max("time").alias("_time"), F.count(F.lit(1)).alias("total_elements")
+    )
+    same = (F.col("publisher") == F.col("_publisher")) & F.col("time").eqNullSafe(F.col("_time"))
+    return results.join(tops, same).select(*results.columns, "total_elements")
+
+
 def publisher_result_counts(results: DataFrame, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Rows and pages of ``size`` per publisher, null publisher as its own group."""
     counts = results.groupBy("publisher").agg(F.count(F.lit(1)).alias("total_elements"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spikewatch.functions import stats as S
 from spikewatch.operators.enrich import first_entry, mad_outliers, readings_median
-from spikewatch.schemas import MAD_METHOD
+from spikewatch.schemas import MAD_METHOD, MAD_THRESHOLD
 
 
 def utc_day(ts: Column) -> Column:
@@ -90,6 +91,13 @@ def outlier_bursts(messages: DataFrame, threshold: float = 0.25) -> DataFrame:
     return rated.withColumn("started", F.col("burst") & ~F.coalesce(before, F.lit(False)))
 
 
+def exact_median(column: str) -> Column:
+    """Aggregate: the exact median of a column, nulls aside. Equal values are counted before the shuffle."""
+    low = F.expr(f"percentile_disc(0.5) within group (order by {column})")
+    high = F.expr(f"percentile_disc(0.5) within group (order by {column} desc)")
+    return low + 0.5 * (high - low)
+
+
 def publisher_daily_stats(messages: DataFrame) -> DataFrame:
     """Per publisher and UTC day: messages, readings, and ``level``, the exact median of the messages' medians.
 
@@ -100,8 +108,44 @@ def publisher_daily_stats(messages: DataFrame) -> DataFrame:
     daily = readings_median(messages).withColumn("_m", median).groupBy("publisher", utc_day(F.col("time")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.size("readings")).alias("readings"),
-        F.expr("percentile_disc(0.5) within group (order by _m)").alias("_low"),
-        F.expr("percentile_disc(0.5) within group (order by _m desc)").alias("_high"),
+        exact_median("_m").alias("level"),
     )
-    level = F.col("_low") + 0.5 * (F.col("_high") - F.col("_low"))
-    return daily.select("publisher", "day", "messages", "readings", level.alias("level"))
+    return daily.select("publisher", "day", "messages", "readings", "level")
+
+
+def message_level_outliers(messages: DataFrame, threshold: float = MAD_THRESHOLD) -> DataFrame:
+    """Messages whose level, the median of their readings, is off among their publisher's messages of the UTC day.
+
+    The outlier rule of single messages, applied to levels: a message is flagged when its
+    level is more than ``threshold`` median absolute deviations from ``day_level``, the
+    median of the day's levels. Messages without publisher or readings are left out. Only
+    the medians of each publisher and day are joined to the messages.
+    """
+    group = ["publisher", "day"]
+    used = messages.where(F.col("publisher").isNotNull() & (F.size("readings") > 0))
+    levels = readings_median(used).select("message_id", "publisher", utc_day(F.col("time")).alias("day"), F.col("median").alias("level"))
+    placed = levels.join(levels.groupBy(*group).agg(exact_median("level").alias("day_level")), group)
+    placed = placed.withColumn("_off", F.abs(F.col("level") - F.col("day_level")))
+    spread = placed.groupBy(*group).agg(exact_median("_off").alias("_mad"))
+    score = S.mad_score(F.col("level"), F.col("day_level"), F.col("_mad"))
+    rated = placed.join(spread, group).withColumn("score", score)
+    return rated.where(S.is_flagged(F.col("score"), threshold)).select("message_id", *group, "level", "day_level", "score")
+
+
+def publisher_outages(messages: DataFrame, hours: int = 24) -> DataFrame:
+    """Stretches of more than ``hours`` hours in which a publisher sent nothing.
+
+    A stretch ends with the publisher's next message, or is still open (``resumed_at`` is
+    null) at the latest time in the table. No such stretch fits between two messages of
+    one period of that length, so only each period's first and last message are ordered.
+    """
+    length = hours * 3_600_000_000
+    at = F.unix_micros("time")
+    periods = messages.where(F.col("publisher").isNotNull() & F.col("time").isNotNull()).groupBy(
+        "publisher", F.floor(at / F.lit(length)).alias("_period")
+    ).agg(F.min("time").alias("_first"), F.max("time").alias("last_seen"))
+    following = F.lead("_first").over(Window.partitionBy("publisher").orderBy("_period"))
+    latest = messages.agg(F.max("time")).scalar()
+    silent = F.unix_micros(F.coalesce(F.col("resumed_at"), latest)) - F.unix_micros("last_seen")
+    gaps = periods.withColumn("resumed_at", following).withColumn("_silent", silent).where(F.col("_silent") > length)
+    return gaps.select("publisher", "last_seen", "resumed_at", (F.col("_silent") / F.lit(1e6)).alias("silent_seconds"))

@@ -322,6 +322,11 @@ def apply_result_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _changed(spark, data_dir, "merge", C.apply_result_changes)
 
 
+def repair_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection with statistics and outliers of the current detector, as a new snapshot."""
+    return _snapshot(spark, "repair", E.repair_stored_results(tb.spread(scan_results(spark, data_dir))))
+
+
 def truncate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before and after emptying the collection into a new snapshot."""
     results = scan_results(spark, data_dir)
@@ -429,6 +434,16 @@ def publisher_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.publisher_daily_stats(_messages(spark, data_dir))
 
 
+def message_level_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose whole level is off among their publisher's messages of the day."""
+    return R.message_level_outliers(_messages(spark, data_dir))
+
+
+def publisher_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times of more than a day in which a publisher sent nothing."""
+    return R.publisher_outages(tb.read_messages(spark, data_dir))
+
+
 def message_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages per topic and lag of message time behind broker time."""
     decoded = I.decode_records(I.distinct_records(_subscribed(spark, data_dir)))

@@ -81,3 +81,19 @@ def test_truncated_snapshot_keeps_the_schema(spark, tables_root):
     empty = spark.read.parquet(path)
     assert empty.count() == 0
     assert [(f.name, f.dataType) for f in empty.schema] == [(f.name, f.dataType) for f in RESULT]
+
+
+def test_repair_leaves_unusable_readings_and_changes_nothing_twice(spark):
+    from spikewatch.operators.enrich import repair_stored_results
+    from spikewatch.schemas import RESULT
+
+    nan, inf = float("nan"), float("inf")
+    old = ([("older", [9.0])], (1.0, 2.0, 3.0))
+    readings = [None, [1.0, None], [nan], [1.0, inf], [], [5.0], [1.0, 2.0, 3.0, 90.0]]
+    results = spark.createDataFrame([(str(i), None, None, r, *old) for i, r in enumerate(readings)], RESULT)
+    once = repair_stored_results(results)
+    got = {int(r.id): r for r in once.collect()}
+    assert all(got[i].outliers[0].detectionMethod == "older" and got[i].stats.median == 1 for i in range(4))
+    assert [got[i].outliers[0].readings for i in (4, 5, 6)] == [[], [], [90.0]]
+    assert got[5].stats.sd == 0 and got[6].stats.median == 2.5
+    assert repr(sorted(repair_stored_results(once).collect())) == repr(sorted(once.collect()))
