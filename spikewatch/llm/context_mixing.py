@@ -42,7 +42,7 @@ from spikewatch.llm.word_hashes import coded_words, mix
 ORDERS = 6
 TABLE_BITS = 18
 #: Bytes of text whose words are looked up together.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 16_000_000
 #: Distinct words that one task learns from.
 TASK_WORDS = 1_000_000
 
@@ -52,7 +52,10 @@ KINDS = 8
 #: Share of a word's probability that comes from the text itself, once it is long.
 OWN_SHARE = 0.25
 
-_BATCH_WORDS = 50_000
+# Words whose bits are coded together: few, so that their arrays stay in the processor's cache, or many, to
+# add them to the tables of counts at once.
+_BATCH_WORDS = 4_000
+_COUNTED_WORDS = 50_000
 _GATES = ORDERS + 1
 _LEVELS = 33
 _RATE = 0.02
@@ -135,11 +138,11 @@ def spell(model: Speller, words: list[str]) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0)
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
+def _words(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[str]]:
     for batch in batches:
-        column = batch.column("word").to_pylist()
-        for first in range(0, len(column), _BATCH_WORDS):
-            yield column[first : first + _BATCH_WORDS]
+        column = batch.column("word")
+        for first in range(0, len(column), size):
+            yield column.slice(first, size).to_pylist()
 
 
 def _parts(array: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -171,7 +174,7 @@ def learn_spelling(words: DataFrame, n_words: int) -> Speller:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((ORDERS, 2 << TABLE_BITS), np.float32)
-        for part in _words(batches):
+        for part in _words(batches, _COUNTED_WORDS):
             _, _, bit, slots = _bits(part)
             for order in range(ORDERS):
                 total[order] += np.bincount(2 * slots[order] + bit, minlength=total.shape[1])
@@ -183,7 +186,7 @@ def learn_spelling(words: DataFrame, n_words: int) -> Speller:
     def adapt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Online learning of the weights, and counts of what came true at each level of the mixed prediction."""
         learned, seen, n = weights.copy(), np.zeros((2, 8, _LEVELS)), 0
-        for part in _words(batches):
+        for part in _words(batches, _BATCH_WORDS):
             _, place, bit, slots = _bits(part)
             logits = _inputs_without(shared.value, slots, bit)
             gate = _gate(logits)
@@ -210,7 +213,8 @@ def learn_spelling(words: DataFrame, n_words: int) -> Speller:
 
 def _hashes(words: pa.Array) -> np.ndarray:
     """A positive number for each word."""
-    return np.fromiter(((xxhash.xxh3_64_intdigest(w) >> 1) | 1 for w in words.to_pylist()), np.int64, len(words))
+    parts = (words.slice(i, _CHUNK).to_pylist() for i in range(0, len(words), _CHUNK))
+    return np.fromiter(((xxhash.xxh3_64_intdigest(w) >> 1) | 1 for part in parts for w in part), np.int64, len(words))
 
 
 def _kinds(n_texts: int, text: np.ndarray, counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
