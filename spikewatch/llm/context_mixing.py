@@ -212,9 +212,9 @@ def learn_spelling(words: DataFrame, n_words: int) -> Speller:
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    """A positive number for each word."""
+    """A positive number below 2 ** 31 for each word."""
     parts = (words.slice(i, _CHUNK).to_pylist() for i in range(0, len(words), _CHUNK))
-    return np.fromiter(((xxhash.xxh3_64_intdigest(w) >> 1) | 1 for part in parts for w in part), np.int64, len(words))
+    return np.fromiter(((xxhash.xxh3_64_intdigest(w) >> 33) | 1 for part in parts for w in part), np.int64, len(words))
 
 
 def _kinds(n_texts: int, text: np.ndarray, counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -339,47 +339,42 @@ def score_documents(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYT
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch.column("n").to_numpy()
-            spelled = 10 ** spell(model.value, batch.column("word").to_pylist())
-            share = n / max(n_tokens, 1)
-            chance = np.maximum((1 - fresh) * share + fresh * spelled, 1e-300)
-            other = np.maximum((share + spelled) / 2, 1e-300)
-            base = np.log10((n + 1) / (n_tokens + n_known + 1))
-            yield pa.RecordBatch.from_arrays(
-                [*map(batch.column, ["word", "n", "next", *_BY_KIND]), pa.array(n > 0), *map(pa.array, (base, chance, other))],
-                names=["word", "n", "next", *_BY_KIND, "known", "base", "chance", "other"],
-            )
+            spelled = spell(model.value, batch.column("word").to_pylist()).astype(np.float32)
+            columns = ["word", "n", "next", *_BY_KIND]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array(spelled)], names=[*columns, "spelled"])
 
-    rated = totals.mapInArrow(rate, f"word string, n long, next long, {counts}, known boolean, base double, chance double, other double")
+    rated = totals.mapInArrow(rate, f"word string, n long, next long, {counts}, spelled float")
     replies = found.select("block", "word").join(rated, "word")
 
     def score(texts: pa.Table, words: pa.Table) -> pa.Table:
         out = []
         counted = np.stack([words.column(c).to_numpy() for c in _BY_KIND])
-        chances = _by_kind(counted, in_kind, distinct, words.column("other").to_numpy())
-        chances = np.vstack([chances, words.column("chance").to_numpy()])  # and all kinds together
+        seen, after = (words.column(c).to_numpy() for c in ("n", "next"))
+        share, spelled = seen / max(n_tokens, 1), 10 ** words.column("spelled").to_numpy().astype(float)
+        chance = np.maximum((1 - fresh) * share + fresh * spelled, 1e-300)
+        by_kind = _by_kind(counted, in_kind, distinct, np.maximum((share + spelled) / 2, 1e-300))
+        chances = np.vstack([by_kind, chance])  # and all kinds together
+        base = np.log10((seen + 1) / (n_tokens + n_known + 1))
         for batch in text_slices(texts.to_batches()):
             offsets, codes, dictionary = coded_words(batch.column("text"))
             keys = pa.concat_arrays([dictionary, pa.array([END], dictionary.type)])
             place = pc.index_in(keys, words.column("word").cast(dictionary.type).combine_chunks()).to_numpy(zero_copy_only=False)
-            known, base, chance = (words.column(c).to_numpy()[place].astype(float) for c in ("known", "base", "chance"))
-            seen, after = (words.column(c).to_numpy()[place] for c in ("n", "next"))
             fitted = _mixed_kinds(chances[:, place], prior, offsets, codes)
             owner, n = np.repeat(np.arange(batch.num_rows), np.diff(offsets)), batch.num_rows
 
             def total(x: np.ndarray) -> np.ndarray:
                 return np.bincount(owner, x[codes], n) + x[-1]
 
-            fitted = _guessed(_adapted(fitted, offsets, codes), offsets, codes, _hashes(dictionary), after, seen)
-            scores = np.bincount(owner, np.log10(fitted), n) + np.log10(chance[-1])
+            fitted = _guessed(_adapted(fitted, offsets, codes), offsets, codes, _hashes(dictionary), after[place], seen[place])
+            scores = np.bincount(owner, np.log10(fitted), n) + np.log10(chance[place[-1]])
             tokens = np.diff(offsets) + 1
             size = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False) + 1
             out.append(
                 pa.table(
                     {
                         "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "n_tokens": tokens,
-                        "n_known": total(known).round().astype(np.int64), "train_tokens": np.full(n, n_tokens),
-                        "base_score": total(base), "score": scores, "bits_per_byte": -scores / np.log10(2) / size,
+                        "n_known": total((seen[place] > 0).astype(float)).round().astype(np.int64), "train_tokens": np.full(n, n_tokens),
+                        "base_score": total(base[place]), "score": scores, "bits_per_byte": -scores / np.log10(2) / size,
                     }
                 )
             )

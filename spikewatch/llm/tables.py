@@ -11,5 +11,5 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet to a fresh folder that driver and executors share, and read back."""
     spark = df.sparkSession
     path = new_run_dir(spark, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
