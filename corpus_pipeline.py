@@ -14,6 +14,9 @@ from spikewatch.llm.jobs import tokenizer_file
 from spikewatch.llm.tables import written
 from spikewatch.sources.tables import read_table
 
+#: Documents that share so much of their five-word shingles are near duplicates.
+NEAR_PERCENT = 80
+
 
 def _measured_again(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars`` following the changed texts."""
@@ -34,7 +37,7 @@ def drop_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves one document of each group of near duplicates. Documents without an id stay."""
-    groups = near_dedup.near_duplicates(docs)
+    groups = near_dedup.near_duplicates(docs, percent=NEAR_PERCENT)
     gone = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept")).select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 

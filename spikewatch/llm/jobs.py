@@ -57,7 +57,7 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its group of near duplicates and whether it stands for the group."""
-    return near_dedup.near_duplicates(_documents(spark, data_dir))
+    return near_dedup.near_duplicates(_documents(spark, data_dir), percent=85)
 
 
 def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:

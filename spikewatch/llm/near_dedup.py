@@ -1,15 +1,15 @@
 """Near-duplicate documents by the similarity of their sets of five-word shingles.
 
 1. Documents with equal sets form a class, whatever their number.
-2. Each class gets a sketch of ``COORDINATES`` values. Shingles are thrown into the
+2. Each class gets a sketch of some hundred values, its coordinates. Shingles are thrown into the
    coordinates by hash, each keeping its smallest, in rounds until none is empty;
    after as many rounds as there are coordinates, each further round fills one of them for certain. A long
    text needs one round, and the share of equal coordinates is concentrated
    around the Jaccard similarity as if coordinates were independent.
 3. Runs of ``BAND_ROWS`` coordinates are bands. Classes with an equal band are linked
    to the smallest class of that bucket, and connected classes form a cluster of
-   candidates: no pairs are listed. At a similarity of 0.85, a pair misses every
-   band with a probability below one in a million.
+   candidates: no pairs are listed. There are as many bands as it takes for a pair of
+   the least similarity wanted to miss them all once in a million times.
 4. Within clusters, all full sets are compared exactly, by multiplying incidence
    matrices. A cluster of more than ``BLOCK`` classes is dealt out as pairs of
    blocks. Only as many links are returned as join the similar classes.
@@ -17,7 +17,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,9 @@ from spikewatch.llm.word_hashes import hashed_words, mix
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
-BANDS, BAND_ROWS = 36, 7
-COORDINATES = BANDS * BAND_ROWS
+BAND_ROWS = 7
+#: Chance that a pair of exactly the least similarity shares no band.
+MISSED = 1e-6
 #: Classes whose sets are compared in one go.
 BLOCK = 512
 
@@ -41,6 +43,11 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.uint64(2**64 - 1)
 
 
+def bands_for(percent: int) -> int:
+    """How many bands find all pairs of ``percent`` similarity but a share of ``MISSED``."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 99) / 100) ** BAND_ROWS)))
+
+
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct shingles; a shorter text is one shingle as a whole."""
     offsets, words = hashed_words(texts)
@@ -62,7 +69,7 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]
     return out
 
 
-def sketch_sets(sets: list[np.ndarray], coordinates: int = COORDINATES) -> np.ndarray:
+def sketch_sets(sets: list[np.ndarray], coordinates: int = BAND_ROWS * bands_for(MIN_PERCENT)) -> np.ndarray:
     """One row of ``coordinates`` values for each set (none may be empty)."""
     t = coordinates
     sketch = np.full((len(sets), t), _NONE)
@@ -81,7 +88,7 @@ def sketch_sets(sets: list[np.ndarray], coordinates: int = COORDINATES) -> np.nd
     return sketch
 
 
-def band_keys(sketch: np.ndarray, bands: int = BANDS) -> np.ndarray:
+def band_keys(sketch: np.ndarray, bands: int) -> np.ndarray:
     """A hash of each band of each sketch, different between bands."""
     rows = sketch.reshape(len(sketch), bands, -1)
     keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), rows.shape[:2])
@@ -90,25 +97,28 @@ def band_keys(sketch: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        sets = shingle_sets(batch.column("text"))
-        full = [i for i, s in enumerate(sets) if len(s)]
-        keys = band_keys(sketch_sets([sets[i] for i in full])) if full else np.zeros((0, BANDS), np.int64)
-        counts = np.zeros(len(sets), np.int64)
-        counts[full] = BANDS
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], pa.binary()),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(keys.reshape(-1))),
-            ],
-            names=["doc_id", "node", "n_shingles", "bands"],
-        )
-
-
-def similar_groups(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> np.ndarray:
+def _describe(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = shingle_sets(batch.column("text"))
+            full = [i for i, s in enumerate(sets) if len(s)]
+            keys = band_keys(sketch_sets([sets[i] for i in full], bands * BAND_ROWS), bands) if full else np.zeros((0, bands), np.int64)
+            counts = np.zeros(len(sets), np.int64)
+            counts[full] = bands
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], pa.binary()),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(keys.reshape(-1))),
+                ],
+                names=["doc_id", "node", "n_shingles", "bands"],
+            )
+
+    return described
+
+
+def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The number of each set's group: sets are in one group if links of ``percent`` similarity connect them."""
     m = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -138,7 +148,7 @@ def similar_groups(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> np.nda
     return group
 
 
-def _verified(table: pa.Table) -> pa.Table:
+def _verified(table: pa.Table, percent: int) -> pa.Table:
     """Links between the similar classes of each cluster in ``table``."""
     table = table.sort_by("cluster").combine_chunks()
     nodes, data = table.column("node").to_pylist(), table.column("shingles").to_pylist()
@@ -147,7 +157,7 @@ def _verified(table: pa.Table) -> pa.Table:
     links = []
     for a, b in zip(starts, starts[1:]):
         if b - a > 1:
-            group = similar_groups([np.frombuffer(x, np.uint64) for x in data[a:b]])
+            group = similar_groups([np.frombuffer(x, np.uint64) for x in data[a:b]], percent)
             links += [(nodes[a + i], nodes[a + g]) for i, g in enumerate(group) if i != g]
     return pa.table({"a": pa.array([x for x, _ in links], pa.binary()), "b": pa.array([y for _, y in links], pa.binary())})
 
@@ -160,7 +170,7 @@ def _candidates(classes: DataFrame) -> DataFrame:
     return connected_components(links).withColumnRenamed("root", "cluster")
 
 
-def _similar_links(docs: DataFrame, classes: DataFrame, block: int) -> DataFrame:
+def _similar_links(docs: DataFrame, classes: DataFrame, block: int, percent: int) -> DataFrame:
     """``a`` and ``b``: enough links between similar classes to connect each group of them."""
     clusters = written(_candidates(classes), "clusters")
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
@@ -184,29 +194,29 @@ def _similar_links(docs: DataFrame, classes: DataFrame, block: int) -> DataFrame
     pairs = F.transform(others, lambda i: F.xxhash64("cluster", F.least(i, own), F.greatest(i, own)))
     task = F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("cluster"), F.lit(bundles)))).otherwise(pairs)
     return sets.select("node", "cluster", "shingles", F.explode(task).alias("task")).groupBy("task").applyInArrow(
-        _verified, "a binary, b binary"
+        lambda table: _verified(table, percent), "a binary, b binary"
     )
 
 
-def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
+def near_duplicates(docs: DataFrame, block: int = BLOCK, percent: int = MIN_PERCENT) -> DataFrame:
     """Every row of ``docs`` with its group of near duplicates.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in the group) and
     ``kept`` (whether the row has that id). Two documents are linked if their shingle
-    sets have a Jaccard similarity of ``MIN_PERCENT`` percent or more, and a group is what
+    sets have a Jaccard similarity of ``percent`` percent or more, and a group is what
     links connect. Null, empty and blank texts are linked with nothing. Rows that
     repeat an id are kept or dropped alike; a null id stands for its group only if
     there is no other. Other columns are ignored; an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = written(
-        texts.mapInArrow(_described, "doc_id long, node binary, n_shingles long, bands array<long>"), "sketches"
+        texts.mapInArrow(_describe(bands_for(percent)), "doc_id long, node binary, n_shingles long, bands array<long>"), "sketches"
     )
     classes = described.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")
     )
     classes = written(classes, "classes")
-    groups = connected_components(_similar_links(docs, classes, block))
+    groups = connected_components(_similar_links(docs, classes, block, percent))
     ids = classes.select("node", "doc_id").join(groups, "node", "left").select(
         "node", F.col("doc_id").alias("least"), F.coalesce("root", "node").alias("root")
     )

@@ -29,3 +29,10 @@ def test_each_stage_takes_effect(spark, docs_of, tokenizers_dir, tmp_path):
     assert secret not in kept["secret scan"][5] and "[secret]" in kept["secret scan"][5]
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(kept["secret scan"])
+
+
+def test_near_copies_of_eighty_percent_go(spark, docs_of, tmp_path):
+    words = [f"w{i}" for i in range(104)]
+    # 100 shingles each, of which 90 are shared: a similarity of 90 / 110.
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:20], "x", *words[21:60], "y", *words[61:]]))]
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs_of(rows), str(tmp_path)).collect()] == [1]

@@ -13,7 +13,7 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute(rows):
+def brute(rows, percent=85):
     sets = [shingles(t) for _, t in rows]
     root = list(range(len(rows)))
 
@@ -25,7 +25,7 @@ def brute(rows):
     for i, a in enumerate(sets):
         for j in range(i):
             b = sets[j]
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 root[find(i)] = find(j)
     least = {}
     for i, (doc_id, _) in enumerate(rows):
@@ -57,6 +57,16 @@ def test_groups_equal_brute_force(docs_of, near_copies, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in out)
 
 
+def test_groups_at_eighty_percent(docs_of, near_copies):
+    out = N.near_duplicates(docs_of(near_copies), percent=80).collect()
+    assert {tuple(r)[:3] for r in out} == brute(near_copies, 80) != brute(near_copies)
+
+
+def test_enough_bands_for_every_percentage():
+    for percent in (50, 80, 85, 100):
+        assert (1 - (percent / 100) ** N.BAND_ROWS) ** N.bands_for(percent) <= N.MISSED
+
+
 def test_odd_rows(docs_of):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(None, text), (5, text), (5, text), (None, "alone"), (6, None), (6, "other words here")]
