@@ -5,6 +5,11 @@ chunk ends. Borders follow from the lines around them, so a passage is cut alike
 wherever it stands. Chunks that occur more than once are compared byte by byte;
 the first occurrence stays and the others go. A line of ``LONG_LINE`` words is a
 chunk of its own, since it is a passage by itself.
+
+A chunk at the edge of a passage also holds lines around it, which differ between
+documents. So pairs of neighbouring lines are looked up as well: where every pair of
+a run of lines stands earlier in the corpus, and the run has ``LONG_LINE`` words or
+more, all of its lines go. Pairs are told apart by 128-bit hashes.
 """
 
 from __future__ import annotations
@@ -18,11 +23,17 @@ from pyspark.sql import functions as F
 
 from spikewatch.llm.batches import text_slices
 
-#: One line in so many ends a chunk, from a chunk's second line on; and words of a line that is a chunk by itself.
+#: One line in so many ends a chunk, from a chunk's second line on.
 MEAN_LINES = 3
+#: Words of a line, or of a run of lines, that is a passage by itself.
 LONG_LINE = 50
 
-CHUNKS = "doc_id long, text_key binary, first_line int, n_lines int, digest binary, body string"
+#: Chunks, and pairs of neighbouring lines: those have no body, but the number of words of both lines.
+CHUNKS = "doc_id long, text_key binary, first_line int, n_lines int, digest binary, body string, words int, next_words int"
+
+
+def is_long(line: str, long_line: int = LONG_LINE) -> bool:
+    return line.count(" ") >= long_line - 1 and len(line.split()) >= long_line
 
 
 def chunk_borders(lines: list[str], mean_lines: int = MEAN_LINES, long_line: int = LONG_LINE) -> list[tuple[int, int]]:
@@ -31,13 +42,13 @@ def chunk_borders(lines: list[str], mean_lines: int = MEAN_LINES, long_line: int
     Chunks of one short line are left out.
     """
     out, first, before = [], 0, 0
-    is_long = [x.count(" ") >= long_line - 1 and len(x.split()) >= long_line for x in lines]
+    long = [is_long(x, long_line) for x in lines]
     for i, line in enumerate(lines):
         now = xxhash.xxh3_64_intdigest(line)
         border = i > first and (now * 31 + before) % (1 << 64) // 7 % mean_lines == 0
         before = now
-        if border or i + 1 == len(lines) or is_long[i] or is_long[i + 1]:
-            if i > first or is_long[i]:
+        if border or i + 1 == len(lines) or long[i] or long[i + 1]:
+            if i > first or long[i]:
                 out.append((first, i + 1 - first))
             first = i + 1
     return out
@@ -51,12 +62,38 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for first, n in chunk_borders(lines):
                 body = "\n".join(lines[first : first + n])
                 if body and not body.isspace():
-                    rows.append((doc_id, key, first, n, xxhash.xxh3_128_digest(body), body))
-        columns = list(zip(*rows)) or [[]] * 6
-        types = [pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.binary(), pa.string()]
+                    rows.append((doc_id, key, first, n, xxhash.xxh3_128_digest(body), body, None, None))
+            words, long = [len(x.split()) for x in lines], [is_long(x) for x in lines]
+            for i in range(len(lines) - 1):
+                # Two long lines are passages already, and either makes a run long enough by itself.
+                if not (long[i] and long[i + 1]):
+                    pair = xxhash.xxh3_128_digest(f"{lines[i]}\n{lines[i + 1]}", seed=1)  # other than a chunk's
+                    rows.append((doc_id, key, i, 2, pair, None, words[i], words[i + 1]))
+        columns = list(zip(*rows)) or [[]] * 8
+        types = [pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.binary(), pa.string(), pa.int32(), pa.int32()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, types)],
-            names=["doc_id", "text_key", "first_line", "n_lines", "digest", "body"],
+            names=["doc_id", "text_key", "first_line", "n_lines", "digest", "body", "words", "next_words"],
+        )
+
+
+def long_runs(pairs: list[tuple[int, int, int]], long_line: int = LONG_LINE) -> list[int]:
+    """The lines of all runs of ``long_line`` words or more that ``pairs`` (first line, words of both lines) make up."""
+    out, run, total = [], [], 0
+    for i, first, second in sorted(pairs):
+        if not run or run[-1] != i:
+            out += run if total >= long_line else []
+            run, total = [i], first
+        run.append(i + 1)
+        total += second
+    return out + (run if total >= long_line else [])
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines = [long_runs([tuple(p.values()) for p in pairs]) for pairs in batch.column("pairs").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:3], pa.array(lines, pa.list_(pa.int32()))], names=["doc_id", "text_key", "chunks", "lines"]
         )
 
 
@@ -67,7 +104,7 @@ def _keyed(docs: DataFrame, name: str) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines to remove: ``doc_id``, ``text_key`` (MD5 of the text) and ``lines``, numbers from 0.
 
-    Of equal chunks, the one in the smallest ``doc_id`` (null last) stays, then the first in the text.
+    Of equal chunks or pairs, the one in the smallest ``doc_id`` (null last) stays, then the first in the text.
     """
     texts = _keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null"), "text_key")
     chunks = texts.mapInArrow(_chunks, CHUNKS)
@@ -75,12 +112,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     repeated = (
         chunks.groupBy("digest")
         .agg(F.count("*").alias("n"), F.min(place).alias("kept"), F.min("body").alias("a"), F.max("body").alias("b"))
-        .where("n > 1 and a = b")
+        .where("n > 1 and a <=> b")
         .select("digest", "kept")
     )
-    gone = chunks.select("digest", "doc_id", "text_key", "first_line", "n_lines", place.alias("place")).join(repeated, "digest")
-    lines = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
-    return gone.where("place != kept").groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list(lines)).alias("lines"))
+    gone = chunks.drop("body").join(repeated, "digest").where(place != F.col("kept"))
+    lines = F.when(F.col("words").isNull(), F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1))
+    pair = F.when(F.col("words").isNotNull(), F.struct("first_line", "words", "next_words"))
+    # Sets, since a document may be stored any number of times.
+    by_text = gone.groupBy("doc_id", "text_key").agg(
+        F.flatten(F.collect_set(lines)).alias("chunks"), F.collect_set(pair).alias("pairs")
+    )
+    return by_text.mapInArrow(_passages, "doc_id long, text_key binary, chunks array<int>, lines array<int>").select(
+        "doc_id", "text_key", F.array_union("chunks", "lines").alias("lines")
+    )
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from spikewatch.llm import line_dedup as L
 
 
 def brute(rows):
-    """Removes, in order of id, every chunk whose text was seen before."""
-    seen, out = set(), {}
+    """Removes, in order of id, every chunk seen before, and runs of 50 words whose neighbouring lines were all seen together."""
+    seen, pairs, out = set(), set(), {}
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
         gone = set()
@@ -14,6 +14,14 @@ def brute(rows):
             if body.strip() and body in seen:
                 gone |= set(range(first, first + n))
             seen.add(body)
+        known = []
+        for pair in zip(lines, lines[1:]):
+            known.append(pair in pairs)
+            pairs.add(pair)
+        for a in range(len(lines)):
+            for b in range(a + 2, len(lines) + 1):
+                if all(known[a : b - 1]) and len(" ".join(lines[a:b]).split()) >= 50:
+                    gone |= set(range(a, b))
         out[doc_id] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
     return out
 
@@ -29,8 +37,25 @@ def test_equals_brute_force(docs_of):
     out = {r.doc_id: r.text for r in L.drop_repeated_passages(docs_of(rows).repartition(3)).collect()}
     assert out == brute(rows)
     assert all(f"own {d} {i}" in out[d] for d, t in rows for i in range(9) if f"own {d} {i}\n" in t + "\n")
-    # Most of a repeated passage goes, wherever it stands: all but the lines that share a chunk with others.
-    assert sum(t.count("shared") for t in out.values()) < 0.35 * sum(t.count("shared") for _, t in rows)
+    # One copy of each passage stays, wherever the others stand.
+    assert sorted(x for t in out.values() for x in t.split("\n") if "shared" in x) == sorted(sum(passages, []))
+
+
+def test_short_passages_go_whole(docs_of):
+    rows, want = [], {}
+    for n in range(2, 9):
+        for copy in range(12):
+            passage = [" ".join(f"p{n}c{i}w{k}" for k in range(60 // n + 1)) for i in range(n)]
+            before, after = [f"own {n} {copy} {i}" for i in range(copy % 4)], [f"end {n} {copy} {i}" for i in range(copy % 3)]
+            doc_id = 100 * n + copy
+            rows.append((doc_id, "\n".join(before + passage + after)))
+            want[doc_id] = rows[-1][1] if copy == 0 else "\n".join(before + after)
+    out = {r.doc_id: r.text for r in L.drop_repeated_passages(docs_of(rows).repartition(3)).collect()}
+    assert out == want
+
+
+def test_runs_below_fifty_words_are_no_passages():
+    assert L.long_runs([(4, 20, 20), (5, 20, 10), (7, 30, 19), (0, 1, 49)]) == [0, 1, 4, 5, 6]
 
 
 def test_long_line_goes_alone(docs_of):
