@@ -50,7 +50,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places the documents in training sequences."""
+    """The documents' token ids, each piece with its place in a training sequence."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 

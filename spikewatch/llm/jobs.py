@@ -34,8 +34,9 @@ def tokenizer_file(name: str) -> str:
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in training sequences of 2,048 tokens."""
-    return packing.pack_documents(_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))
+    """Every document's place in training sequences of 2,048 tokens, with the CRC-32 of its ids there."""
+    packed = packing.pack_documents(_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:

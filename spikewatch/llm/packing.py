@@ -3,8 +3,8 @@
 Which documents share a sequence depends only on their lengths, and there are at
 most ``capacity`` lengths. So the packing is planned on the driver over the
 number of pieces of each length, however many documents there are, and every
-task then looks up the places of its own pieces in that plan. Nothing but narrow
-rows is shuffled.
+task then looks up the places of its own pieces in that plan. The ids are written
+once, when they are made, and only their counts are shuffled.
 
 The plan is best-two-fit: a sequence is filled greedily with the longest pieces
 that fit; then its smallest piece is exchanged for two unpacked ones that fill
@@ -13,7 +13,6 @@ the widened gap more tightly, as long as such a pair exists.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,8 +29,8 @@ from spikewatch.llm.tables import written
 CAPACITY = 2048
 END_ID = 0
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
-PLACES = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary, part int, nth long"
+PLACES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -44,25 +43,24 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
     """
     with open(tokenizer, encoding="utf-8") as f:
         definition = f.read()
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in text_slices(batches):
             offsets, ids = encode_texts(batch.column("text"), definition)
-            data = memoryview(ids.astype("<u4")).cast("B")
-            totals = np.diff(offsets) + 1
+            # An end behind each text's ids.
+            ids = np.insert(ids.astype("<u4"), offsets[1:], end_id)
+            offsets = offsets + np.arange(len(offsets))
+            totals = np.diff(offsets)
             n_pieces = -(-totals // capacity)
             row = np.repeat(np.arange(len(totals)), n_pieces)
             piece = np.arange(len(row)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)
             head = (totals - (n_pieces - 1) * capacity)[row]
             start = np.where(piece == 0, 0, head + (piece - 1) * capacity)
             length = np.where(piece == 0, head, capacity)
-            crc = np.empty(len(row), np.int64)
-            for i, (a, b, last) in enumerate(
-                zip(offsets[row] + start, offsets[row] + start + length, start + length == totals[row])
-            ):
-                crc[i] = zlib.crc32(end, zlib.crc32(data[4 * a : 4 * (b - 1)])) if last else zlib.crc32(data[4 * a : 4 * b])
+            # The pieces follow each other as the ids do.
+            edges = pa.py_buffer(4 * np.append(offsets[row] + start, offsets[-1]).astype(np.int32))
+            data = pa.Array.from_buffers(pa.binary(), len(row), [None, edges, pa.py_buffer(ids)])
             order = np.argsort(length, kind="stable")
             lengths, firsts, counts = np.unique(length[order], return_index=True, return_counts=True)
             nth = np.empty(len(row), np.int64)
@@ -70,8 +68,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
             seen[lengths] += counts
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start),
-                 pa.array(length), pa.array(crc), pa.array(np.full(len(row), part, np.int32)), pa.array(nth)],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"],
+                 pa.array(length), data, pa.array(np.full(len(row), part, np.int32)), pa.array(nth)],
+                names=["doc_id", "piece", "start", "length", "ids", "part", "nth"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
@@ -141,9 +139,9 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarr
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Places every document (``doc_id``, ``text``) in sequences of at most ``capacity`` tokens.
 
-    Returns one row per piece: where it starts in its document, its length, the
-    CRC-32 of its ids (little-endian, unsigned 32-bit), its sequence and its place
-    there. Sequences have no gaps. Null and empty texts give a piece with the end id alone;
+    Returns one row per piece: where it starts in its document, its length, its ids
+    (little-endian, unsigned 32-bit), its sequence and its place there. The ids of a
+    sequence's pieces, joined by ``offset``, are the sequence. Sequences have no gaps. Null and empty texts give a piece with the end id alone;
     repeated rows are packed as often as they occur; null ids stay null; an empty
     table gives no rows; other columns are ignored.
     """
@@ -152,9 +150,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = plan_sequences(counts, capacity)
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = by_task.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    # Written, so that its size is known before the join: while it is small, the ids are not shuffled.
+    firsts = written(by_task.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")), "firsts")
     numbered = pieces.join(firsts, ["part", "length"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("nth")).alias("nth")
+        "doc_id", "piece", "start", "length", "ids", (F.col("before") + F.col("nth")).alias("nth")
     )
     # One sorted key for (length, number): the run of a piece is the last that starts at or before it.
     span = max(counts.values(), default=0) + 1

@@ -1,3 +1,6 @@
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 
 
@@ -29,6 +32,11 @@ def test_each_stage_takes_effect(spark, docs_of, tokenizers_dir, tmp_path):
     assert secret not in kept["secret scan"][5] and "[secret]" in kept["secret scan"][5]
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(kept["secret scan"])
+    tokenizer = Tokenizer.from_file(tokenizers_dir + "/byte_bpe_50k.json")
+    for doc_id, text in kept["secret scan"].items():
+        pieces = sorted((r.piece, bytes(r.ids)) for r in packed if r.doc_id == doc_id)
+        ids = np.frombuffer(b"".join(ids for _, ids in pieces), "<u4").tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
 
 
 def test_near_copies_of_eighty_percent_go(spark, docs_of, tmp_path):

@@ -1,5 +1,4 @@
 import random
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -51,10 +50,10 @@ def test_packed_pieces_rebuild_every_document(docs_of, tokenizer_file):
         first = (len(ids) - 1) % capacity + 1
         edges = [0, *range(first, len(ids) + 1, capacity)]
         for k, (a, b) in enumerate(zip(edges, edges[1:])):
-            want[i, k, a, b - a, zlib.crc32(ids[a:b].tobytes())] += 1
+            want[i, k, a, b - a, ids[a:b].tobytes()] += 1
     got, places = defaultdict(int), defaultdict(list)
     for r in out:
-        got[r.doc_id, r.piece, r.start, r.length, r.ids_crc32] += 1
+        got[r.doc_id, r.piece, r.start, r.length, bytes(r.ids)] += 1
         places[r.sequence_id].append((r.offset, r.length))
     assert got == want
     for spans in places.values():
