@@ -1,4 +1,4 @@
-"""Ready-made jobs over a folder with the table ``documents``; each takes ``(spark, data_dir)``.
+"""Ready-made jobs over a folder with the tables ``documents``, ``embeddings`` and ``benchmark``; each takes ``(spark, data_dir)``.
 
 Tokenizer files are looked for in the folder that the environment variable
 ``TOKENIZER_DIR`` names on the driver.
@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from spikewatch.llm import (
     bpe_tree,
+    clustering,
     context_mixing,
     exact_dedup,
     language_id,
+    lexical_search,
     line_dedup,
+    mixing,
     near_dedup,
     packing,
     quality,
@@ -92,3 +95,18 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster of eight, which start at embeddings drawn by a seeded digest of their ids."""
+    return clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"), "sha2(concat('3:', vec_id), 256)")
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix with weighted sources takes of every document."""
+    return mixing.mix_documents(_documents(spark, data_dir))
+
+
+def rank_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
