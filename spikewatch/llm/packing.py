@@ -1,10 +1,10 @@
 """Packing documents into training sequences of a fixed number of tokens, with as few sequences as possible.
 
 Which documents share a sequence depends only on their lengths, and there are at
-most ``capacity`` lengths. So the packing is planned on the driver over the
-number of pieces of each length, however many documents there are, and every
-task then looks up the places of its own pieces in that plan. The ids are written
-once, when they are made, and only their counts are shuffled.
+most ``capacity`` lengths. So a packing is planned over the number of pieces of each
+length, however many documents there are. Every task packs its own pieces, some
+megabytes of text at a time, and keeps the sequences that came out full. The few pieces
+left over are packed together, by a plan for all of them. Their ids alone are shuffled.
 
 The plan is best-two-fit: a sequence is filled greedily with the longest pieces
 that fit; then its smallest piece is exchanged for two unpacked ones that fill
@@ -19,17 +19,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.llm.batches import text_slices
 from spikewatch.llm.byte_tokens import encode_texts
 from spikewatch.llm.tables import written
+from spikewatch.operators.listing import with_places
 
 CAPACITY = 2048
 END_ID = 0
 
-PIECES = "doc_id long, piece int, start long, length long, ids binary, part int, nth long"
+#: Sequences that one task can fill by itself are numbered from its own number times this.
+_PER_TASK = 1 << 33
+
 PLACES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
@@ -38,14 +41,14 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
 
     Only longer documents are cut; their first piece takes the remainder and the
     others are full. A null text counts as empty. ``tokenizer`` is the path of a
-    byte-level BPE tokenizer's JSON, read on the driver. ``part`` and ``nth``
-    number the pieces of each length within the task that cut them.
+    byte-level BPE tokenizer's JSON, read on the driver. Pieces that fill sequences with
+    others of the same task have their place; those left over have a null ``sequence_id``.
     """
     with open(tokenizer, encoding="utf-8") as f:
         definition = f.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        next_sequence = TaskContext.get().partitionId() * _PER_TASK
         for batch in text_slices(batches):
             offsets, ids = encode_texts(batch.column("text"), definition)
             # An end behind each text's ids.
@@ -61,18 +64,20 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
             # The pieces follow each other as the ids do.
             edges = pa.py_buffer(4 * np.append(offsets[row] + start, offsets[-1]).astype(np.int32))
             data = pa.Array.from_buffers(pa.binary(), len(row), [None, edges, pa.py_buffer(ids)])
-            order = np.argsort(length, kind="stable")
-            lengths, firsts, counts = np.unique(length[order], return_index=True, return_counts=True)
+            lengths, counts = np.unique(length, return_counts=True)
+            plan = plan_sequences(dict(zip(lengths.tolist(), counts.tolist())), capacity)
             nth = np.empty(len(row), np.int64)
-            nth[order] = np.arange(len(row)) - np.repeat(firsts, counts) + np.repeat(seen[lengths], counts)
-            seen[lengths] += counts
+            nth[np.argsort(length, kind="stable")] = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            sequence, offset = planned_places(plan, length, nth)
+            open_ones = np.bincount(sequence, length)[sequence] < capacity
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start),
-                 pa.array(length), data, pa.array(np.full(len(row), part, np.int32)), pa.array(nth)],
-                names=["doc_id", "piece", "start", "length", "ids", "part", "nth"],
+                 pa.array(length), data, pa.array(next_sequence + sequence, mask=open_ones), pa.array(offset, mask=open_ones)],
+                names=["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"],
             )
+            next_sequence += len(row)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PLACES)
 
 
 def fill_sequence(left: np.ndarray, capacity: int) -> list[int]:
@@ -136,37 +141,39 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarr
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
+def planned_places(plan: np.ndarray, length: np.ndarray, nth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(sequence, offset)`` of pieces by their length and their number among those of that length."""
+    # One sorted key for (length, number): the run of a piece is the last that starts at or before it.
+    span = int(max(plan[:, 1].max(initial=0), nth.max(initial=0))) + 1
+    run = np.searchsorted(plan[:, 0] * span + plan[:, 1], length * span + nth, side="right") - 1
+    _, first, per, sequence, offset = plan[run].T
+    copy, side = np.divmod(nth - first, per)
+    return sequence + copy, offset + side * length
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Places every document (``doc_id``, ``text``) in sequences of at most ``capacity`` tokens.
 
     Returns one row per piece: where it starts in its document, its length, its ids
     (little-endian, unsigned 32-bit), its sequence and its place there. The ids of a
-    sequence's pieces, joined by ``offset``, are the sequence. Sequences have no gaps. Null and empty texts give a piece with the end id alone;
-    repeated rows are packed as often as they occur; null ids stay null; an empty
-    table gives no rows; other columns are ignored.
+    sequence's pieces, joined by ``offset``, are the sequence. Sequences have no gaps. Null
+    and empty texts give a piece with the end id alone; repeated rows are packed as often as
+    they occur; null ids stay null; an empty table gives no rows; other columns are ignored.
     """
     pieces = written(cut_pieces(docs, tokenizer, capacity, end_id), "pieces")
-    by_task = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
-    counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    left = pieces.where("sequence_id is null").drop("sequence_id", "offset")
+    counts = {r["length"]: r["n"] for r in left.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = plan_sequences(counts, capacity)
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # Written, so that its size is known before the join: while it is small, the ids are not shuffled.
-    firsts = written(by_task.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")), "firsts")
-    numbered = pieces.join(firsts, ["part", "length"]).select(
-        "doc_id", "piece", "start", "length", "ids", (F.col("before") + F.col("nth")).alias("nth")
-    )
-    # One sorted key for (length, number): the run of a piece is the last that starts at or before it.
-    span = max(counts.values(), default=0) + 1
-    keys = plan[:, 0] * span + plan[:, 1]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             length, nth = (batch.column(c).to_numpy() for c in ("length", "nth"))
-            _, first, per, sequence, offset = plan[np.searchsorted(keys, length * span + nth, side="right") - 1].T
-            copy, side = np.divmod(nth - first, per)
+            sequence, offset = planned_places(plan, length, nth)
+            names = ["doc_id", "piece", "start", "length", "ids"]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(sequence + copy), pa.array(offset + side * length)],
-                names=[*batch.schema.names[:5], "sequence_id", "offset"],
+                [*map(batch.column, names), pa.array(-1 - sequence), pa.array(offset)], names=[*names, "sequence_id", "offset"]
             )
 
-    return numbered.mapInArrow(place, PLACES)
+    by_document = [F.col("doc_id").asc(), F.col("piece").asc(), F.xxhash64("ids").asc()]
+    numbered = with_places(left, by_document, "nth", ["length"])
+    return pieces.where("sequence_id is not null").unionByName(numbered.mapInArrow(place, PLACES))
