@@ -42,6 +42,8 @@ _P = "_pl_"
 _NOT_DECIMAL = r"[^0-9eE+.\x20-]"
 # The digits given as publisher, as they stand in the payload.
 _PUBLISHER_NUMBER = r'''(?<!\\)"publisher"\s*:\s*(-?[0-9][0-9.eE+-]*)'''
+# A time of so many digits that it isn't parsed as an integer.
+_TIME_INTEGER = r'''(?<!\\)"time"\s*:\s*(-?[0-9]{19,})\s*[,}]'''
 
 
 def _c(name: str) -> Column:
@@ -82,7 +84,10 @@ def _is_null_member(member: Column) -> Column:
 def _time_text(t: Column) -> Column:
     """The time member as text when it is a string or an integer, else null."""
     kind = _member_type(t)
-    return F.when((kind == "STRING") | kind.isin(*INTEGRAL_TYPES), F.try_variant_get(t, "$", "string"))
+    number = kind.startswith("DECIMAL") | (kind == "DOUBLE")
+    return F.when((kind == "STRING") | kind.isin(*INTEGRAL_TYPES), F.try_variant_get(t, "$", "string")).when(
+        number, F.nullif(F.regexp_extract(_c("text"), _TIME_INTEGER, 1), F.lit(""))
+    )
 
 
 def _time_value(t: Column, mode: str) -> Column:

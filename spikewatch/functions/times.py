@@ -27,20 +27,20 @@ LENIENT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d+\z"
 FRACTION_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}\z"
 DIGITS_PATTERN = r"^\d+\z"
 
-# Instants from 0001-01-01 to 9999-12-31, in milliseconds since the epoch.
-MIN_MILLIS = -62135596800000
-MAX_MILLIS = 253402300799999
+# A timestamp holds microseconds since the epoch in 64 bits.
+_TIMESTAMP_MILLIS = (2**63 - 1) // 1000
 
 MODES = ("lenient", "fraction")
 
 
-def _in_range(millis: Column) -> Column:
-    return millis.between(F.lit(MIN_MILLIS), F.lit(MAX_MILLIS))
-
-
 def from_epoch_millis(millis: Column) -> Column:
-    """Epoch milliseconds to a timestamp; null outside years 1 to 9999."""
-    return F.when(_in_range(millis), F.timestamp_micros((millis * 1000).cast("long")))
+    """Epoch milliseconds to a timestamp; null for what no timestamp can hold.
+
+    Instants after the year 9999 are timestamps, though Python's ``datetime`` can't hold
+    them; collect them as ``unix_micros``.
+    """
+    fits = millis.between(F.lit(-_TIMESTAMP_MILLIS), F.lit(_TIMESTAMP_MILLIS))
+    return F.when(fits, F.timestamp_micros((millis * 1000).cast("long")))
 
 
 def _with_fields(text: Column, pattern: str, body) -> Column:

@@ -36,8 +36,11 @@ def _load(text):
 
 
 def _millis(ms):
-    if not (-62135596800000 <= ms <= 253402300799999):
+    """A ``datetime``, or microseconds since the epoch where that can't hold the time."""
+    if not (-(2**63) < ms * 1000 < 2**63):
         return None
+    if not (-62135596800000 <= ms <= 253402300799999):
+        return ms * 1000
     return EPOCH + dt.timedelta(milliseconds=ms)
 
 
@@ -49,15 +52,11 @@ def lenient(text):
     if not 1 <= y <= 9999:
         return None
     years, month0 = divmod(mo - 1, 12)
-    try:
-        base = dt.datetime(y + years, month0 + 1, 1, tzinfo=dt.timezone.utc)
-    except (ValueError, OverflowError):
-        return None
-    delta = dt.timedelta(days=d - 1, hours=h, minutes=mi, seconds=s, milliseconds=f)
-    try:
-        return _millis(int((base + delta - EPOCH) / dt.timedelta(milliseconds=1)))
-    except OverflowError:
-        return None
+    # The calendar repeats every 400 years, which are 146,097 days.
+    cycles, year = divmod(y + years - 2000, 400)
+    base = dt.datetime(2000 + year, month0 + 1, 1, tzinfo=dt.timezone.utc)
+    days = (base - EPOCH).days + 146097 * cycles + d - 1
+    return _millis((((days * 24 + h) * 60 + mi) * 60 + s) * 1000 + f)
 
 
 def fraction(text):

@@ -202,3 +202,19 @@ def test_strict_payloads(spark, text, publisher, reason):
     assert (out.publisher, out.reason) == (publisher, reason)
     if "1749214648183" in text or "e12" in text:
         assert out.ms == 1749214648183
+
+
+def test_large_epoch_times(spark):
+    """Times after the year 9999 are kept, and an integer that no timestamp can hold is still a time text."""
+    values = ["1749214648183000", "9223372036854776", "12345678901234567890", "-5", "1" * 60, "5.0", "1e3"]
+    rows = [('{"readings":[1],"time":%s}' % v).encode() for v in values]
+    raw = spark.createDataFrame([(v, "t", 0, i) for i, v in enumerate(rows)], "value binary, topic string, partition int, offset long")
+    raw = raw.withColumn("timestamp", F.lit(T0))
+    got = I.decode_messages(raw).select("offset", "reason", F.unix_micros("time").alias("at")).orderBy("offset").collect()
+    assert [(r.reason, r["at"]) for r in got] == [
+        (None, 1749214648183000000), ("bad_time", None), ("bad_time", None), (None, -5000), ("bad_time", None), (None, 5000), (None, 1000000)
+    ]
+    texts = I.normalize_times(raw).select("offset", "time_text", F.unix_micros("time").alias("at")).orderBy("offset").collect()
+    assert [(r.time_text, r["at"]) for r in texts] == [
+        (values[0], 1749214648183000000), (values[1], None), (values[2], None), ("-5", -5000), (values[4], None)
+    ]

@@ -16,22 +16,22 @@ texts = st.builds(
     st.from_regex(r"\A[0-9]{1,9}\Z"),
 )
 odd_texts = st.sampled_from(["", "yesterday", "2025/06/01 10:00", "2025-06-01T10:00:00.000Z", "2025-06-01 10:00:00",
-                             "1749214648183", "0", "2025-06-01 10:00:00.", "2025-6-1 10:00:00.000"])
+                             "1749214648183", "0", "1749214648183000", "9223372036854775", "9223372036854776", "12345678901234567890", "2025-06-01 10:00:00.", "2025-6-1 10:00:00.000"])
 
 
-def _naive(t):
-    return None if t is None else t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+def _micros(t):
+    return (t - B.EPOCH) // dt.timedelta(microseconds=1) if isinstance(t, dt.datetime) else t
 
 
 @settings(max_examples=1, deadline=None)
 @given(st.lists(st.one_of(texts, odd_texts), min_size=300, max_size=300))
 def test_both_modes_match_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
-    out = df.select("t", times.text_time(F.col("t"), "lenient").alias("l"),
-                    times.text_time(F.col("t"), "fraction").alias("f")).collect()
+    out = df.select("t", F.unix_micros(times.text_time(F.col("t"), "lenient")).alias("l"),
+                    F.unix_micros(times.text_time(F.col("t"), "fraction")).alias("f")).collect()
     for row in out:
-        assert row.l == _naive(B.parse_time_text(row.t, "lenient")), row.t
-        assert row.f == _naive(B.parse_time_text(row.t, "fraction")), row.t
+        assert row.l == _micros(B.parse_time_text(row.t, "lenient")), row.t
+        assert row.f == _micros(B.parse_time_text(row.t, "fraction")), row.t
 
 
 def test_utc_text_ignores_the_session_zone(spark):
