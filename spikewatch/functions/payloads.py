@@ -23,6 +23,10 @@ Decode rules, with the first reason that applies:
   milliseconds; a missing or null time takes the record's broker timestamp.
 
 A numeric or boolean publisher becomes its text as written; a missing one is null.
+
+Decoding can be forgiving about a payload's form: then other members are ignored, the
+three names may be in any case (but not two for one name), and time text may have the
+ISO form ``yyyy-MM-ddTHH:mm:ss.FZ``.
 """
 
 from __future__ import annotations
@@ -41,11 +45,14 @@ _P = "_pl_"
 # Characters that no decimal number has.
 _NOT_DECIMAL = r"[^0-9eE+.\x20-]"
 # The digits given as publisher, as they stand in the payload.
-_PUBLISHER_NUMBER = r'''(?<!\\)"publisher"\s*:\s*(-?[0-9][0-9.eE+-]*)'''
+_PUBLISHER_NUMBER = r'''(?<!\\)"(?i:publisher)"\s*:\s*(-?[0-9][0-9.eE+-]*)'''
 # A time of so many digits that it isn't parsed as an integer.
 _TIME_INTEGER = r'''(?<!\\)"time"\s*:\s*(-?[0-9]{19,})\s*[,}]'''
 
 
+_ISO_TIME = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}\.\d+)Z\z"
+
+
 def _c(name: str) -> Column:
     return F.col(_P + name)
 
@@ -55,7 +62,12 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(r"[^\x00-\x20]")
 
 
-def _parsed(df: DataFrame, value: str) -> DataFrame:
+def _in_any_case(key: str) -> Column:
+    """The payload's names for ``key``."""
+    return F.filter(_c("keys"), lambda x: F.lower(x) == key)
+
+
+def _parsed(df: DataFrame, value: str, forgiving: bool = False) -> DataFrame:
     text = F.col(value).cast("string")
     df = bind(df, _P, text=text, digest=F.sha2(text, 256))
     whole = F.concat(F.lit("["), _c("text"), F.lit(',"'), _c("digest"), F.lit('"]'))
@@ -66,11 +78,18 @@ def _parsed(df: DataFrame, value: str) -> DataFrame:
         _P,
         keys=F.map_keys(F.try_variant_get(v, "$[0]", "map<string,variant>")),
         closed=F.coalesce(F.try_variant_get(v, "$[1]", "string") == _c("digest"), F.lit(False)),
-        pub=F.try_variant_get(v, "$[0].publisher", "variant"),
-        t=F.try_variant_get(v, "$[0].time", "variant"),
-        r=F.try_variant_get(v, "$[0].readings", "variant"),
+        **({"members": F.try_variant_get(v, "$[0]", "map<string,variant>")} if forgiving else {
+            "pub": F.try_variant_get(v, "$[0].publisher", "variant"),
+            "t": F.try_variant_get(v, "$[0].time", "variant"),
+            "r": F.try_variant_get(v, "$[0].readings", "variant"),
+        }),
     )
-    return df.drop(_P + "v", _P + "digest")
+    if forgiving:
+        names = {k: _in_any_case(k) for k in KEYS}
+        member = {k: F.when(F.size(n) > 0, F.try_element_at(_c("members"), F.get(n, 0))) for k, n in names.items()}
+        twice = F.greatest(*map(F.size, names.values())) > 1
+        df = bind(df, _P, pub=member["publisher"], t=member["time"], r=member["readings"], twice=F.coalesce(twice, F.lit(False)))
+    return df.drop(_P + "v", _P + "digest", _P + "members")
 
 
 def _member_type(member: Column) -> Column:
@@ -90,10 +109,11 @@ def _time_text(t: Column) -> Column:
     )
 
 
-def _time_value(t: Column, mode: str) -> Column:
+def _time_value(t: Column, mode: str, forgiving: bool = False) -> Column:
     def by_kind(kind: Column) -> Column:
         integral = times.from_epoch_millis(F.try_variant_get(t, "$", "bigint"))
-        text = times.text_time(F.try_variant_get(t, "$", "string"), mode)
+        given = F.try_variant_get(t, "$", "string")
+        text = times.text_time(F.regexp_replace(given, _ISO_TIME, "$1 $2") if forgiving else given, mode)
         number = times.from_epoch_millis(F.try_variant_get(t, "$", "decimal(38,3)"))
         fraction = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
         return F.when(kind.isin(*INTEGRAL_TYPES), integral).when(kind == "STRING", text).when(fraction, number)
@@ -109,7 +129,8 @@ def _publisher_text() -> Column:
     return F.when(is_number, F.coalesce(written, text)).otherwise(text)
 
 
-def decode_payloads(df: DataFrame, value: str = "value", timestamp: str = "timestamp", mode: str = "lenient") -> DataFrame:
+def decode_payloads(df: DataFrame, value: str = "value", timestamp: str = "timestamp", mode: str = "lenient",
+                    forgiving: bool = False) -> DataFrame:
     """Adds ``publisher, time, readings, reason, payload`` decoded from the ``value`` column.
 
     Rows with a reason keep null ``publisher``, ``time`` and ``readings``.
@@ -117,7 +138,7 @@ def decode_payloads(df: DataFrame, value: str = "value", timestamp: str = "times
     """
     if mode not in times.MODES:
         raise ValueError(f"unknown time mode {mode!r}")
-    df = _parsed(df, value)
+    df = _parsed(df, value, forgiving)
     readings_array = F.try_variant_get(_c("r"), "$", "array<string>")
     df = bind(
         df,
@@ -127,7 +148,7 @@ def decode_payloads(df: DataFrame, value: str = "value", timestamp: str = "times
         readings_not_array=~_is_null_member(_c("r")) & readings_array.isNull(),
         pub_type=_member_type(_c("pub")),
         time_missing=_is_null_member(_c("t")),
-        time_value=_time_value(_c("t"), mode),
+        time_value=_time_value(_c("t"), mode, forgiving),
     )
     blank = is_blank(_c("text"))
     malformed = (
@@ -136,7 +157,7 @@ def decode_payloads(df: DataFrame, value: str = "value", timestamp: str = "times
         | _c("readings_not_array")
         | F.coalesce(_c("pub_type").startswith("OBJECT") | _c("pub_type").startswith("ARRAY"), F.lit(False))
     )
-    unknown = F.exists(_c("keys"), lambda k: ~k.isin(*KEYS))
+    unknown = _c("twice") if forgiving else F.exists(_c("keys"), lambda k: ~k.isin(*KEYS))
     bad_readings = _c("readings_missing") | F.exists(
         _c("values"), lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
     )

@@ -24,9 +24,13 @@ from spikewatch.session import new_run_dir
 from spikewatch.sources import store, topics
 from spikewatch.sources import tables as tb
 from spikewatch.streaming import ingest as ST
+from spikewatch.streaming import upkeep as U
 
 _ENRICHED = ["message_id", "publisher", "time", "readings", "outliers", "stats"]
 
+#: Stands for the publisher with the most stored rows, where no name is given (null is a publisher too).
+BUSIEST = object()
+
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages spread over every core for per-row work."""
@@ -170,6 +174,14 @@ def normalize_times_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.normalize_times(I.distinct_records(_subscribed(spark, data_dir)), "fraction")
 
 
+def recover_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records whose only fault is their form, as results, with the reason they were rejected for."""
+    decoded = I.decode_records(I.distinct_records(_subscribed(spark, data_dir)))
+    return U.recovered_messages(decoded.where(F.col("reason").isNotNull()), "value").select(
+        *RECORD_KEY, "reason", "publisher", "time", "readings", "outliers", "stats"
+    )
+
+
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages as keyless JSON records of plant.readings, landed with the record schema and read back."""
     records = topics.publish_messages(tb.read_messages(spark, data_dir), "plant.readings")
@@ -196,15 +208,19 @@ def hottest_publisher(results: DataFrame) -> str | None:
     return None if row is None else row["publisher"]
 
 
+def _one_publisher(results: DataFrame, publisher: object) -> str | None:
+    return hottest_publisher(results) if publisher is BUSIEST else publisher
+
+
 def scan_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row with the fixed schema."""
     return store.scan_results(spark, tb.table_path(data_dir, "stored_results"))
 
 
-def filter_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored rows of the busiest publisher."""
+def filter_by_publisher(spark: SparkSession, data_dir: str, publisher: object = BUSIEST) -> DataFrame:
+    """All stored rows of one publisher."""
     results = scan_results(spark, data_dir)
-    return L.filter_by_publisher(results, hottest_publisher(results))
+    return L.filter_by_publisher(results, _one_publisher(results, publisher))
 
 
 def find_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,16 +259,16 @@ def browse_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.browse_results(scan_results(spark, data_dir), ["stats.mean,desc"], page=3, size=50)
 
 
-def publisher_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First page of the busiest publisher's rows, newest first, with totals."""
+def publisher_search(spark: SparkSession, data_dir: str, publisher: object = BUSIEST) -> DataFrame:
+    """First page of one publisher's rows, newest first, with totals."""
     results = scan_results(spark, data_dir)
-    return L.publisher_search(results, hottest_publisher(results), ["time,desc"], page=0, size=20)
+    return L.publisher_search(results, _one_publisher(results, publisher), ["time,desc"], page=0, size=20)
 
 
-def latest_for_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest publisher's most recent stored result."""
+def latest_for_publisher(spark: SparkSession, data_dir: str, publisher: object = BUSIEST, n: int = 1) -> DataFrame:
+    """One publisher's ``n`` most recent stored results."""
     results = scan_results(spark, data_dir)
-    return L.latest_for_publisher(results, hottest_publisher(results), n=1)
+    return L.latest_for_publisher(results, _one_publisher(results, publisher), n)
 
 
 def latest_per_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,9 +356,9 @@ def truncate_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export(spark: SparkSession, data_dir: str, style: str) -> DataFrame:
-    results = scan_results(spark, data_dir)
-    store.write_documents(results, new_run_dir(spark, f"export-{style}") + "/documents", style)
-    return store.export_documents(results, style)
+    path = new_run_dir(spark, f"export-{style}") + "/documents"
+    store.write_documents(scan_results(spark, data_dir), path, style)
+    return store.read_documents(spark, path)
 
 
 def export_store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
