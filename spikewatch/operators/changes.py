@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.schemas import RESULT_COLUMNS, RESULT_FIELDS
@@ -84,3 +84,44 @@ def delete_results(results: DataFrame, changes: DataFrame) -> DataFrame:
 def apply_result_changes(results: DataFrame, changes: DataFrame) -> DataFrame:
     """Applies the whole log: creates, replacements, partial updates and deletes."""
     return merge_changes(results, changes, OPS)
+
+
+def result_versions(results: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state that each row has had, with the change that made it and the one that ended it.
+
+    A state is the stored row, and the row after each POST or PUT and after each PATCH that
+    found one. ``version`` counts an id's states in ``change_id`` order, on after a
+    DELETE; ``ended_by`` is null while a state stands. Rows that no change names keep their
+    place and aren't shuffled with the log.
+    """
+    stored = results.select(*RESULT_COLUMNS)
+    named = changes.select("id").distinct()
+    untouched = stored.join(named, "id", "left_anti").select(
+        "id", F.lit(1).alias("version"), *_no_change("change_id", "changed_at", "ended_by"), *RESULT_FIELDS
+    )
+    first = stored.join(named, "id", "left_semi").withColumns({"op": F.lit("STORED"), "set_fields": F.array(*map(F.lit, RESULT_FIELDS))})
+    events = first.unionByName(
+        changes.withColumnRenamed("requested_at", "changed_at").select("change_id", "changed_at", "op", "set_fields", *RESULT_COLUMNS),
+        allowMissingColumns=True,
+    )
+    in_order = Window.partitionBy("id").orderBy(F.col("change_id").asc_nulls_first())
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    is_patch = F.col("op") == "PATCH"
+    exists = F.last(F.when(~is_patch, F.col("op") != "DELETE"), ignorenulls=True).over(so_far)
+
+    def value(field: str):
+        decided = F.when(~is_patch | _supplied(field), F.struct(F.when(_supplied(field), F.col(field)).alias("v")))
+        return F.last(decided, ignorenulls=True).over(so_far)["v"].alias(field)
+
+    walked = events.select(
+        "id", "change_id", "changed_at", F.lead("change_id").over(in_order).alias("ended_by"),
+        F.coalesce(exists, F.lit(False)).alias("_exists"), *map(value, RESULT_FIELDS),
+    )
+    version = F.count_if("_exists").over(so_far).cast("int").alias("version")
+    states = walked.select("id", version, "change_id", "changed_at", "ended_by", "_exists", *RESULT_FIELDS).where("_exists")
+    return states.drop("_exists").unionByName(untouched)
+
+
+def _no_change(*names: str) -> list:
+    types = {"changed_at": "timestamp"}
+    return [F.lit(None).cast(types.get(n, "long")).alias(n) for n in names]

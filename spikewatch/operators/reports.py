@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.functions import stats as S
-from spikewatch.operators.enrich import first_entry, mad_outliers, readings_median
+from spikewatch.operators.enrich import first_entry, mad_outliers, mad_scores, readings_median
+from spikewatch.operators.listing import with_places
 from spikewatch.schemas import MAD_METHOD, MAD_THRESHOLD
 
 
@@ -91,26 +96,46 @@ def outlier_bursts(messages: DataFrame, threshold: float = 0.25) -> DataFrame:
     return rated.withColumn("started", F.col("burst") & ~F.coalesce(before, F.lit(False)))
 
 
-def exact_median(column: str) -> Column:
-    """Aggregate: the exact median of a column, nulls aside. Equal values are counted before the shuffle."""
-    low = F.expr(f"percentile_disc(0.5) within group (order by {column})")
-    high = F.expr(f"percentile_disc(0.5) within group (order by {column} desc)")
-    return low + 0.5 * (high - low)
+def group_values(rows: DataFrame, groups: list[str], value: str, place: Callable[[Column], Column], name: str) -> DataFrame:
+    """``groups`` and, as ``name``, the values at certain places of each group's sorted ``value`` column, as an array.
+
+    ``place`` gives the 0-based places from the number of the group's values; nulls have
+    none. Values are sorted over all tasks, so no group has to fit one.
+    """
+    known = rows.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_value"))
+    sizes = known.groupBy(*[F.col(g).alias(f"_of_{g}") for g in groups]).agg(F.count("*").alias("_n"))
+    placed = with_places(known, [F.col("_value").asc()], "_place", groups)
+    same = reduce(and_, [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups])
+    found = placed.join(sizes, same).where(F.array_contains(place(F.col("_n")), F.col("_place")))
+    return found.groupBy(*groups).agg(F.sort_array(F.collect_list("_value")).alias(name))
+
+
+def group_medians(rows: DataFrame, groups: list[str], value: str, name: str) -> DataFrame:
+    """``groups`` and ``name``, the exact median of each group's ``value`` column, nulls aside."""
+
+    def middle(n: Column) -> Column:
+        return F.array(F.floor((n - 1) / 2), F.floor(n / 2)).cast("array<long>")
+
+    low, high = F.get(name, F.lit(0)), F.get(name, F.size(name) - 1)
+    return group_values(rows, groups, value, middle, name).withColumn(name, low + 0.5 * (high - low))
+
+
+def _on_groups(left: DataFrame, right: DataFrame, groups: list[str], how: str = "inner") -> DataFrame:
+    """``left`` joined to ``right`` on ``groups``, in which null equals null."""
+    named = right.withColumnsRenamed({g: f"_of_{g}" for g in groups})
+    same = reduce(and_, [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups])
+    return left.join(named, same, how).drop(*[f"_of_{g}" for g in groups])
 
 
 def publisher_daily_stats(messages: DataFrame) -> DataFrame:
     """Per publisher and UTC day: messages, readings, and ``level``, the exact median of the messages' medians.
 
-    Messages without readings count, but have no median. The aggregation counts equal
-    medians before the shuffle.
+    Messages without readings count, but have no median.
     """
     median = F.when(F.size("readings") > 0, F.col("median"))
-    daily = readings_median(messages).withColumn("_m", median).groupBy("publisher", utc_day(F.col("time")).alias("day")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum(F.size("readings")).alias("readings"),
-        exact_median("_m").alias("level"),
-    )
-    return daily.select("publisher", "day", "messages", "readings", "level")
+    rows = readings_median(messages).select("publisher", utc_day(F.col("time")).alias("day"), F.size("readings").alias("_n"), median.alias("_m"))
+    daily = rows.groupBy("publisher", "day").agg(F.count(F.lit(1)).alias("messages"), F.sum("_n").alias("readings"))
+    return _on_groups(daily, group_medians(rows, ["publisher", "day"], "_m", "level"), ["publisher", "day"], "left")
 
 
 def message_level_outliers(messages: DataFrame, threshold: float = MAD_THRESHOLD) -> DataFrame:
@@ -124,14 +149,59 @@ def message_level_outliers(messages: DataFrame, threshold: float = MAD_THRESHOLD
     group = ["publisher", "day"]
     used = messages.where(F.col("publisher").isNotNull() & (F.size("readings") > 0))
     levels = readings_median(used).select("message_id", "publisher", utc_day(F.col("time")).alias("day"), F.col("median").alias("level"))
-    placed = levels.join(levels.groupBy(*group).agg(exact_median("level").alias("day_level")), group)
+    placed = _on_groups(levels, group_medians(levels, group, "level", "day_level"), group)
     placed = placed.withColumn("_off", F.abs(F.col("level") - F.col("day_level")))
-    spread = placed.groupBy(*group).agg(exact_median("_off").alias("_mad"))
+    spread = group_medians(placed, group, "_off", "_mad")
     score = S.mad_score(F.col("level"), F.col("day_level"), F.col("_mad"))
-    rated = placed.join(spread, group).withColumn("score", score)
+    rated = _on_groups(placed, spread, group).withColumn("score", score)
     return rated.where(S.is_flagged(F.col("score"), threshold)).select("message_id", *group, "level", "day_level", "score")
 
 
+def calibrate_thresholds(messages: DataFrame, one_in: int = 20, present: float = MAD_THRESHOLD) -> DataFrame:
+    """Per publisher, the smallest detector threshold that flags at most one of ``one_in`` of its readings.
+
+    ``flagged_now`` is what the ``present`` threshold flags. In a message with no spread a
+    reading off the median is flagged by every threshold, so some publishers have none
+    that is high enough; their ``threshold`` and ``flagged`` are null.
+    """
+    group = ["publisher"]
+    scored = mad_scores(messages).select("publisher", F.explode("scores").alias("score"))
+    scored = scored.withColumn("score", F.nanvl("score", F.lit(0.0)))  # the median itself, where there is no spread
+
+    def least_allowed(n: Column) -> Column:
+        """Sorted upward, the last score that mustn't be flagged."""
+        return F.array(n - F.floor(n / one_in) - 1).cast("array<long>")
+
+    limits = group_values(scored, group, "score", least_allowed, "threshold")
+    limits = limits.withColumn("threshold", F.get("threshold", F.lit(0)))
+    counted = _on_groups(scored, limits, group).groupBy("publisher", "threshold").agg(
+        F.count("*").alias("readings"),
+        F.count_if(F.col("score") > present).alias("flagged_now"),
+        F.count_if(F.col("score") > F.col("threshold")).alias("_flagged"),
+    )
+    high_enough = F.col("threshold") < S.inf()
+    return counted.select(
+        "publisher", "readings", "flagged_now",
+        F.when(high_enough, F.col("threshold")).alias("threshold"), F.when(high_enough, F.col("_flagged")).alias("flagged"),
+    )
+
+
+def publisher_spellings(*tables: DataFrame) -> DataFrame:
+    """Names that differ from another one only in case or outer blanks, and the ``name`` chosen for each.
+
+    ``tables`` have a column ``publisher``. The spelling used most is chosen (ties: the
+    smallest), and ``uses`` counts the rows with exactly this spelling. Rows are counted
+    by name first, so only distinct names are compared.
+    """
+    names = reduce(DataFrame.unionAll, [t.select("publisher") for t in tables]).where(F.col("publisher").isNotNull())
+    counted = names.groupBy("publisher").agg(F.count("*").alias("uses"))
+    bare = F.lower(F.regexp_replace("publisher", r"^[\x00-\x20]+|[\x00-\x20]+\z", ""))
+    alike = Window.partitionBy(bare)
+    first = F.min(F.struct((-F.col("uses")).alias("order"), F.col("publisher").alias("name"))).over(alike)["name"]
+    found = counted.select("publisher", first.alias("name"), "uses", F.count("*").over(alike).alias("_spellings"))
+    return found.where("_spellings > 1").drop("_spellings")
+
+
 def publisher_outages(messages: DataFrame, hours: int = 24) -> DataFrame:
     """Stretches of more than ``hours`` hours in which a publisher sent nothing.
 

@@ -338,6 +338,11 @@ def apply_result_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _changed(spark, data_dir, "merge", C.apply_result_changes)
 
 
+def result_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every result, from the stored row through the whole log."""
+    return C.result_versions(scan_results(spark, data_dir), tb.read_table(spark, data_dir, "result_changes"))
+
+
 def repair_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection with statistics and outliers of the current detector, as a new snapshot."""
     return _snapshot(spark, "repair", E.repair_stored_results(tb.spread(scan_results(spark, data_dir))))
@@ -455,6 +460,16 @@ def message_level_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.message_level_outliers(_messages(spark, data_dir))
 
 
+def calibrate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publisher's own detector threshold, which flags at most one reading in twenty."""
+    return R.calibrate_thresholds(_messages(spark, data_dir))
+
+
+def publisher_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publisher names of messages and stored results that are spellings of one name."""
+    return R.publisher_spellings(tb.read_messages(spark, data_dir), scan_results(spark, data_dir))
+
+
 def publisher_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Times of more than a day in which a publisher sent nothing."""
     return R.publisher_outages(tb.read_messages(spark, data_dir))
