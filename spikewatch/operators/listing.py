@@ -6,15 +6,17 @@ stats.sd``; nulls sort lowest (first ascending, last descending); ``id``
 ascending breaks remaining ties, so every order is total and pages are stable.
 Strings compare by code point (Spark compares UTF-8 bytes).
 
-A single page is a top-k (``TakeOrderedAndProject``): every task keeps only
-``offset + size`` rows, so no full sort happens, and one task merges them. When
-that merge would exceed ``TOP_K_ROWS`` rows, and to number every row of a large
-ordering (:func:`with_places`), a range-partitioned sort and per-partition
-counts are used, never a single-partition window.
+A page is a top-k (``TakeOrderedAndProject``): every task keeps only the rows up to the
+page's end, and one task merges them. A page that lies deep is first brought near a start:
+from a random sample of rows, two bounds are taken between which the page should lie, the
+rows before each are counted, and only what lies between them is looked at further. To
+number every row of an ordering (:func:`with_places`), a range-partitioned sort and
+per-partition counts are used, never a single-partition window.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,14 +30,10 @@ SORT_FIELDS = ("id", "publisher", "time", "stats.median", "stats.mean", "stats.s
 DIRECTIONS = ("asc", "desc")
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 2000
-# Most rows the final merge of a top-k may receive (k rows from every shuffle partition);
-# beyond it, pages are served from the numbered ordering instead.
-TOP_K_ROWS = 10_000_000
-
-
-def top_k_fits(df: DataFrame, k: int) -> bool:
-    """Whether a top-``k`` of ``df`` keeps the one merging task within ``TOP_K_ROWS`` rows."""
-    return k * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= TOP_K_ROWS
+# Rows that a page's start may have before it when the page is sorted out.
+NEAR_ROWS = 100_000
+# Rows sampled to find bounds around a page.
+SAMPLED_ROWS = 10_000
 
 
 #: Stands for every publisher where null names the missing one.
@@ -70,6 +68,68 @@ def order_columns(keys: Sequence[SortKey]) -> list[Column]:
     return [k.column() for k in keys] + [F.col("id").asc_nulls_first()]
 
 
+def sort_key(keys: Column) -> Column:
+    """One value that sorts ascending as an array ``keys`` of ``(field, descending)`` does, whichever fields it names.
+
+    Every key gives a part of the same type: a rank for null and NaN, a whole number, a
+    fraction and a text. Descending texts are written with inverted hexadecimal digits
+    and an end that comes after all of them.
+    """
+
+    def part(k: Column) -> Column:
+        down, field = k["descending"], k["field"]
+        text = F.when(field == "id", F.col("id")).when(field == "publisher", F.col("publisher"))
+        whole = F.when(field == "time", F.unix_micros("time"))
+        number = F.coalesce(*[F.when(field == f, F.col(f)) for f in SORT_FIELDS if f.startswith("stats.")])
+        missing = text.isNull() & whole.isNull() & number.isNull()
+        rank = F.when(missing, F.when(down, 2).otherwise(0)).when(F.coalesce(F.isnan(number), F.lit(False)) & down, 0).otherwise(1)
+        inverted = F.concat(F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+        return F.struct(
+            rank.alias("rank"),
+            F.when(down, -whole).otherwise(whole).alias("whole"),
+            F.when(down, -number).otherwise(number).alias("number"),
+            F.when(down, inverted).otherwise(text).alias("text"),
+        )
+
+    return F.transform(keys, part)
+
+
+def _key_array(keys: Sequence[SortKey]) -> Column:
+    named = [F.struct(F.lit(k.field).alias("field"), F.lit(k.descending).alias("descending")) for k in keys]
+    return F.array(*named) if named else F.array().cast("array<struct<field: string, descending: boolean>>")
+
+
+def _from_near(results: DataFrame, keys: Sequence[SortKey], start: int, size: int) -> tuple[DataFrame, int]:
+    """Rows that hold the page ``[start, start + size)``, and how many of them come before it.
+
+    Every round leaves a small share of the rows. Sampling decides how many rounds it
+    takes, not what is found: bounds are used only if the counted rows confirm them.
+    """
+    key = F.struct(sort_key(_key_array(keys)).alias("sort"), F.col("id").alias("id"))
+    rest = results
+    while start > NEAR_ROWS:
+        sample = rest.orderBy(F.rand(start)).limit(SAMPLED_ROWS).select(key.alias("key")).orderBy("key")
+        sample = sample.withColumn("nth", F.row_number().over(Window.orderBy("key")) - 1).checkpoint()
+        n, sampled = rest.count(), sample.count()
+        if start >= n:
+            return rest.limit(0), 0
+        # Four standard deviations of a sampled rank.
+        spread = 2 * math.isqrt(sampled) + 1
+        at = sampled * start // n
+        ends = {"low": at - spread, "high": sampled * (start + size) // n + spread}
+        bounds = {name: sample.where(F.col("nth") == nth).select("key").scalar() for name, nth in ends.items()}
+        below = rest.agg(*[F.count_if(key < b).alias(name) for name, b in bounds.items()]).first()
+        narrowed = rest
+        if 0 < below["low"] <= start:
+            narrowed, start = narrowed.where(key >= bounds["low"]), start - below["low"]
+        if ends["high"] < sampled and below["high"] >= start + size:
+            narrowed = narrowed.where(key < bounds["high"])
+        if narrowed is rest:
+            break
+        rest = narrowed
+    return rest, start
+
+
 def publisher_matches(publisher: str | None) -> Column:
     """Exact publisher match; a null parameter matches rows with a null publisher."""
     return F.col("publisher").eqNullSafe(F.lit(publisher))
@@ -93,10 +153,8 @@ def page_results(
     if page < 0 or size < 1:
         raise ValueError("page must be >= 0 and size >= 1")
     start = page * size
-    if not top_k_fits(results, start + size):
-        placed = with_places(results, orders).where(F.col("place").between(start, start + size - 1))
-        return placed.select("place", *results.columns)
-    top = results.orderBy(*orders).offset(start).limit(size)
+    rows, before = _from_near(results, parse_sort(sort), start, size)
+    top = rows.orderBy(*orders).offset(before).limit(size)
     place = F.row_number().over(Window.orderBy(*orders)) - 1 + F.lit(start)
     return top.select(place.cast("long").alias("place"), *results.columns)
 
