@@ -53,21 +53,28 @@ def fold_events(events: DataFrame) -> DataFrame:
     ``events`` has ``conv_id, turn, message, seq, action, role, text``; ``message``
     names a message within its conversation. A message's text is that of its last
     ``edit`` or ``regenerate`` and of every ``delta`` after it, by ``seq``. Its role and
-    turn are the last given ones. Null texts count as empty.
+    turn are the last ones given; later events without them change neither.
+
+    A null ``seq`` comes before all others, a null ``action`` is an edit, and null texts
+    are empty. Of edits with the same ``seq`` the text that sorts last counts, and deltas
+    with the same ``seq`` follow them, sorted by text. An event stored twice counts once.
     """
-    entry = F.struct("seq", "action", F.coalesce("text", F.lit("")).alias("text"))
-    log = F.sort_array(F.collect_list(entry))
-    last = F.max(F.when(F.col("action") != "delta", F.col("seq")))
+    seq = F.coalesce(F.col("seq"), F.lit(-(2**63))).alias("seq")
+    entry = F.struct(seq, F.coalesce("text", F.lit("")).alias("text"))
+    is_delta = F.coalesce(F.col("action") == "delta", F.lit(False))
+
+    def last_given(name: str) -> Column:
+        return F.max(F.when(F.col(name).isNotNull(), F.struct(seq, name)))[name].alias(name)
+
     folded = events.groupBy("conv_id", "message").agg(
-        log.alias("log"),
-        last.alias("last"),
-        F.max_by("role", "seq").alias("role"),
-        F.max_by("turn", "seq").alias("turn"),
-    )
-    live = F.filter("log", lambda e: F.col("last").isNull() | (e["seq"] >= F.col("last")))
-    return folded.select(
-        "conv_id", "turn", "message", "role", F.array_join(F.transform(live, lambda e: e["text"]), "").alias("text")
+        F.sort_array(F.collect_set(F.when(is_delta, entry))).alias("deltas"),
+        F.max(F.when(~is_delta, entry)).alias("last"),
+        last_given("role"),
+        last_given("turn"),
     )
+    live = F.filter("deltas", lambda e: F.col("last").isNull() | (e["seq"] >= F.col("last.seq")))
+    text = F.concat(F.coalesce("last.text", F.lit("")), F.array_join(F.transform(live, lambda e: e["text"]), ""))
+    return folded.select("conv_id", "turn", "message", "role", text.alias("text"))
 
 
 def render(messages: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ the first occurrence stays and the others go. A line of ``LONG_LINE`` words is a
 chunk of its own, since it is a passage by itself.
 
 A chunk at the edge of a passage also holds lines around it, which differ between
-documents. So pairs of neighbouring lines are looked up as well: where every pair of
-a run of lines stands earlier in the corpus, and the run has ``LONG_LINE`` words or
-more, all of its lines go. Pairs are told apart by 128-bit hashes.
+documents. So pairs of neighbouring lines are looked up as well: where the pairs of a run
+of lines first stood one after the other in one document, and the run has ``LONG_LINE``
+words or more, all of its lines go. Pairs are told apart by 128-bit hashes.
 """
 
 from __future__ import annotations
@@ -77,16 +77,21 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def long_runs(pairs: list[tuple[int, int, int]], long_line: int = LONG_LINE) -> list[int]:
-    """The lines of all runs of ``long_line`` words or more that ``pairs`` (first line, words of both lines) make up."""
-    out, run, total = [], [], 0
-    for i, first, second in sorted(pairs):
-        if not run or run[-1] != i:
+def long_runs(pairs: list[tuple], long_line: int = LONG_LINE) -> list[int]:
+    """The lines of all runs of ``long_line`` words or more that ``pairs`` make up.
+
+    A pair is ``(first line, words of both lines, text and line where it first stood)``. A
+    run goes on only while its pairs also follow each other in that text.
+    """
+    out, run, total, expected = [], [], 0, None
+    for i, first, second, text, line in sorted(pairs):
+        if not run or run[-1] != i or (text, line) != expected:
             out += run if total >= long_line else []
             run, total = [i], first
         run.append(i + 1)
         total += second
-    return out + (run if total >= long_line else [])
+        expected = (text, line + 1)
+    return sorted({*out, *(run if total >= long_line else [])})
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +122,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     gone = chunks.drop("body").join(repeated, "digest").where(place != F.col("kept"))
     lines = F.when(F.col("words").isNull(), F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1))
-    pair = F.when(F.col("words").isNotNull(), F.struct("first_line", "words", "next_words"))
+    origin = F.xxhash64("kept.doc_id", "kept.text_key")
+    pair = F.when(F.col("words").isNotNull(), F.struct("first_line", "words", "next_words", origin.alias("text"), F.col("kept.first_line").alias("line")))
     # Sets, since a document may be stored any number of times.
     by_text = gone.groupBy("doc_id", "text_key").agg(
         F.flatten(F.collect_set(lines)).alias("chunks"), F.collect_set(pair).alias("pairs")

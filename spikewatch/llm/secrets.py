@@ -12,12 +12,14 @@ Everything is a column expression. Positions are code points, ends exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.binding import let
+from spikewatch.llm.tables import written
 
 #: Characters within which parts of one credential start.
 SCOPE = 200
@@ -48,41 +50,74 @@ KINDS = (
 _PART = "struct<start:int,rank:int,end:int>"
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``values`` combined from the first up to each.
+
+    Arrays can't grow in place, so they are cut into as many pieces as each has values, and
+    time stays near the number of values.
+    """
+    kind = "array<int>"
+
+    def scan(piece: Column) -> Column:
+        def step(done: Column, x: Column) -> Column:
+            last = F.get(done, F.size(done) - 1)
+            return F.concat(done, F.array(F.when(last.isNull(), x).otherwise(combine(last, x))))
+
+        return F.aggregate(piece, F.array().cast(kind), step)
+
+    def whole(v: Column, width: Column) -> Column:
+        pieces = F.transform(F.sequence(F.lit(0), F.size(v) - 1, width), lambda i: scan(F.slice(v, i + 1, width)))
+        return let(pieces, joined)
+
+    def joined(pieces: Column) -> Column:
+        ends = scan(F.transform(pieces, lambda p: F.get(p, F.size(p) - 1)))
+        return let(ends, lambda e: F.flatten(F.transform(pieces, lambda p, i: after(p, F.get(e, i - 1)))))
+
+    def after(piece: Column, before: Column) -> Column:
+        return F.when(before.isNull(), piece).otherwise(F.transform(piece, lambda x: combine(before, x)))
+
+    found = let(values.cast(kind), lambda v: whole(v, F.ceil(F.sqrt(F.size(v))).cast("int")))
+    return F.when(F.size(values) > 0, found).otherwise(F.array().cast(kind))
+
+
 def _found(text: Column, rank: int, kind: Kind) -> Column:
     """Leftmost matches that don't overlap, those with too short a value left out, as ``(start, rank, end)``.
 
     What lies between the matches gives their positions.
     """
     whole, value = (F.regexp_extract_all(text, F.lit(f"({kind.pattern})"), F.lit(g)) for g in (1, kind.group + 1))
-    nothing = F.array().cast(f"array<{_PART}>")
 
     def place(hits: Column, values: Column, between: Column) -> Column:
-        def step(state: Column, i: Column) -> Column:
-            start = state["at"] + F.length(F.get(between, i))
-            end = start + F.length(F.get(hits, i))
-            part = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-            long_enough = F.length(F.get(values, i)) >= kind.least
-            return F.struct(
-                end.alias("at"), F.when(long_enough, F.concat(state["found"], F.array(part))).otherwise(state["found"]).alias("found")
-            )
-
-        start = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), start, step, lambda s: s["found"])
+        sizes = F.transform(hits, lambda h, i: F.length(h) + F.length(F.get(between, i)))
+        ends = _running(sizes, lambda a, b: a + b)
+        parts = F.transform(
+            ends, lambda end, i: F.struct((end - F.length(F.get(hits, i))).alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
+        )
+        return F.filter(parts, lambda _, i: F.length(F.get(values, i)) >= kind.least)
 
     parts = let(whole, lambda h: let(value, lambda v: let(F.split(text, kind.pattern, -1), lambda b: place(h, v, b))))
-    return F.when(text.rlike(kind.pattern), parts).otherwise(nothing)
+    return F.when(text.rlike(kind.pattern), parts).otherwise(F.array().cast(f"array<{_PART}>"))
 
 
 def _parts(text: Column) -> Column:
     """All parts of a text in order; weak ones that overlap a strong one are left out."""
-    strong = F.concat(*[_found(text, i, k) for i, k in enumerate(KINDS) if not k.weak])
-    weak = F.concat(*[_found(text, i, k) for i, k in enumerate(KINDS) if k.weak])
-    return let(
-        strong,
-        lambda s: F.sort_array(
-            F.concat(s, F.filter(weak, lambda w: ~F.exists(s, lambda x: (x["start"] < w["end"]) & (w["start"] < x["end"]))))
-        ),
-    )
+    found = F.sort_array(F.concat(*[_found(text, i, k) for i, k in enumerate(KINDS)]))
+    nowhere = 2**31 - 1
+
+    def apart(parts: Column) -> Column:
+        # At equal starts, strong parts come first.
+        reach = _running(F.transform(parts, lambda p: F.when(_is(p, weak=False), p["end"]).otherwise(0)), F.greatest)
+        starts = F.transform(parts, lambda p: F.when(_is(p, weak=False), p["start"]).otherwise(nowhere))
+        following = F.reverse(_running(F.reverse(starts), F.least))
+        return let(reach, lambda r: let(following, lambda f: F.filter(parts, lambda p, i: _is(p, weak=False) | free(p, i, r, f))))
+
+    def free(part: Column, i: Column, reach: Column, following: Column) -> Column:
+        return (F.get(reach, i) <= part["start"]) & (F.get(following, i) >= part["end"])
+
+    def mixed(parts: Column) -> Column:
+        return F.exists(parts, lambda p: _is(p, weak=False)) & F.exists(parts, lambda p: _is(p, weak=True))
+
+    return let(found, lambda parts: F.when(mixed(parts), apart(parts)).otherwise(parts))
 
 
 def _is(part: Column, **want: object) -> Column:
@@ -104,16 +139,21 @@ def _linked(rows: DataFrame, parts: str, key: str, scope: int) -> DataFrame:
     return weak.join(cells, [key, "role", "cell"]).where(near).groupBy(key).agg(F.collect_set("part").alias("linked"))
 
 
-def find_secrets(docs: DataFrame, into: str = "secret_spans", scope: int = SCOPE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, into: str = "secret_spans", scope: int = SCOPE, columns: list[str] | None = None
+) -> DataFrame:
     """``docs`` with the array ``into`` of ``(kind, start, end)``, by start and then by order of :data:`KINDS`.
 
+    ``columns`` names those of ``docs`` to return (default: all). Texts are searched once;
+    what is found is stored before weak parts are linked.
+
     A column named ``into`` is replaced. Null and empty texts hold nothing; repeated
     rows give the same spans each; an empty table stays empty.
     """
-    columns = [c for c in docs.columns if c.lower() != into.lower()]
+    columns = [c for c in columns or docs.columns if c.lower() != into.lower()]
     parts, key = f"{into}__parts", f"{into}__key"
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = docs.select(*columns, F.inline(F.array(F.struct(_parts(text).alias(parts)))))
+    found = written(docs.select(*columns, _parts(text).alias(parts)), "secrets")
     has_weak = F.exists(parts, lambda p: _is(p, weak=True))
     # Which weak parts count follows from the parts alone, so texts with equal parts are joined once.
     suspicious = found.where(has_weak).withColumn(key, F.md5(F.col(parts).cast("string")))
@@ -148,7 +188,7 @@ def secret_report(docs: DataFrame) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     strong = [k.name for k in KINDS if not k.weak]
-    return find_secrets(docs.select("doc_id", "text"), "spans").select(
+    return find_secrets(docs, "spans", columns=["doc_id"]).select(
         "doc_id",
         *[count(k) for k in strong],
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(strong))), 256).alias("base_sha256"),

@@ -40,3 +40,21 @@ def test_events_fold_into_final_messages(spark):
     assert row.formatted == "<|turn|>user<|text|>Hello!<|end|><|turn|>assistant<|text|>new answer<|end|>"
     assert [row.formatted[s.start : s.start + s.length] for s in row.learned] == ["new answer"]
     assert chat.render(chat.fold_events(events.limit(0))).collect() == []
+
+
+def test_events_without_role_turn_or_order(spark):
+    """Made-up events: deltas that name no role, ties, and missing sequence numbers."""
+    log = [
+        (1, 0, 7, 1, "edit", "assistant", "Hel"), (1, None, 7, 2, "delta", None, "lo"), (1, None, 7, 3, "delta", None, None),
+        (1, None, 7, 2, "delta", None, "lo"),  # stored twice
+        (1, 1, 8, 5, "edit", "user", "old"), (1, None, 8, 9, "delta", None, "!"), (1, 2, 8, 9, "edit", None, "b"), (1, 2, 8, 9, "regenerate", None, "a"),
+        (2, 0, 1, None, "delta", "user", "first "), (2, 0, 1, 4, "delta", None, "then"), (2, 0, 2, None, None, "user", "alone"),
+    ]
+    events = spark.createDataFrame(log, "conv_id long, turn long, message long, seq long, action string, role string, text string")
+    got = {(r.conv_id, r.message): (r.turn, r.role, r.text) for r in chat.fold_events(events).collect()}
+    assert got == {
+        (1, 7): (0, "assistant", "Hello"), (1, 8): (2, "user", "b!"), (2, 1): (0, "user", "first then"), (2, 2): (0, "user", "alone"),
+    }
+    rendered = chat.render(chat.fold_events(events)).where("conv_id = 1").first()
+    spans = [rendered.formatted[s.start : s.start + s.length] for s in rendered.learned]
+    assert spans == ["Hello"]

@@ -44,3 +44,11 @@ def test_near_copies_of_eighty_percent_go(spark, docs_of, tmp_path):
     # 100 shingles each, of which 90 are shared: a similarity of 90 / 110.
     rows = [(1, " ".join(words)), (2, " ".join([*words[:20], "x", *words[21:60], "y", *words[61:]]))]
     assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs_of(rows), str(tmp_path)).collect()] == [1]
+
+
+def test_copies_without_or_with_repeated_ids_go(spark, docs_of, tmp_path):
+    text = " ".join(f"w{i}" for i in range(104))
+    rows = [(None, text), (None, text), (7, text), (7, text), (7, "something else in only a few words"), (None, None), (8, "")]
+    docs_of(rows).repartition(3).write.parquet(str(tmp_path / "stored"))
+    left = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(str(tmp_path / "stored")), str(tmp_path)).collect()
+    assert sorted(map(repr, (r.text for r in left))) == sorted(map(repr, [text, rows[4][1], None, ""]))

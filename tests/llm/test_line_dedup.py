@@ -3,42 +3,26 @@ import random
 from spikewatch.llm import line_dedup as L
 
 
-def brute(rows):
-    """Removes, in order of id, every chunk seen before, and runs of 50 words whose neighbouring lines were all seen together."""
-    seen, pairs, out = set(), set(), {}
-    for doc_id, text in sorted(rows):
-        lines = text.split("\n")
-        gone = set()
-        for first, n in L.chunk_borders(lines):
-            body = "\n".join(lines[first : first + n])
-            if body.strip() and body in seen:
-                gone |= set(range(first, first + n))
-            seen.add(body)
-        known = []
-        for pair in zip(lines, lines[1:]):
-            known.append(pair in pairs)
-            pairs.add(pair)
-        for a in range(len(lines)):
-            for b in range(a + 2, len(lines) + 1):
-                if all(known[a : b - 1]) and len(" ".join(lines[a:b]).split()) >= 50:
-                    gone |= set(range(a, b))
-        out[doc_id] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
-    return out
-
-
-def test_equals_brute_force(docs_of):
+def test_all_but_the_first_copy_of_each_passage_go(docs_of):
     rng = random.Random(8)
     passages = [[f"shared {p} line {i} é" for i in range(30)] for p in range(3)]
-    rows = []
+    rows, want, seen = [], {}, set()
     for d in range(60):
         lines = [f"own {d} {i}" for i in range(rng.randint(0, 9))]
-        at = rng.randint(0, len(lines))
-        rows.append((d, "\n".join(lines[:at] + rng.choice([*passages, []]) + lines[at:])))
+        at, which = rng.randint(0, len(lines)), rng.randint(0, 3)
+        passage = passages[which] if which < 3 else []
+        rows.append((d, "\n".join(lines[:at] + passage + lines[at:])))
+        want[d] = "\n".join(lines) if which in seen else rows[-1][1]
+        seen.add(which)
     out = {r.doc_id: r.text for r in L.drop_repeated_passages(docs_of(rows).repartition(3)).collect()}
-    assert out == brute(rows)
-    assert all(f"own {d} {i}" in out[d] for d, t in rows for i in range(9) if f"own {d} {i}\n" in t + "\n")
-    # One copy of each passage stays, wherever the others stand.
-    assert sorted(x for t in out.values() for x in t.split("\n") if "shared" in x) == sorted(sum(passages, []))
+    assert out == want
+
+
+def test_lines_from_several_documents_are_no_passage(docs_of):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(20)) for x in "pqrs")
+    rows = [(1, f"k\n{a}\n{b}\nx"), (2, f"y\n{b}\n{c}\nz"), (3, f"v\n{c}\n{d}"), (4, f"{a}\n{b}\n{c}\n{d}"), (5, f"{a}\n{b}\n{c}\n{d}")]
+    out = {r.doc_id: r.text for r in L.drop_repeated_passages(docs_of(rows)).collect()}
+    assert out[4] == rows[3][1] and out[5] == ""
 
 
 def test_short_passages_go_whole(docs_of):
@@ -55,7 +39,10 @@ def test_short_passages_go_whole(docs_of):
 
 
 def test_runs_below_fifty_words_are_no_passages():
-    assert L.long_runs([(4, 20, 20), (5, 20, 10), (7, 30, 19), (0, 1, 49)]) == [0, 1, 4, 5, 6]
+    pairs = [(4, 20, 20, 1, 8), (5, 20, 10, 1, 9), (7, 30, 19, 1, 11), (0, 1, 49, 2, 3)]
+    assert L.long_runs(pairs) == [0, 1, 4, 5, 6]
+    elsewhere = [(4, 20, 20, 1, 8), (5, 20, 10, 3, 9)]
+    assert L.long_runs(elsewhere) == []
 
 
 def test_long_line_goes_alone(docs_of):
