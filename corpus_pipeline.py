@@ -36,10 +36,16 @@ def drop_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves one document of each group of near duplicates. Documents without an id stay."""
-    groups = near_dedup.near_duplicates(docs, percent=NEAR_PERCENT)
-    gone = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Leaves one document of each group of near duplicates.
+
+    Rows are told apart by their place in the stored table ``docs``, so copies whose
+    ``doc_id`` is null or repeated go as well. Documents without words stay.
+    """
+    row = "row__number"
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    groups = near_dedup.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), percent=NEAR_PERCENT)
+    gone = groups.where(~F.col("kept")).select(F.col("doc_id").alias(row))
+    return numbered.join(gone, row, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
