@@ -1,25 +1,24 @@
-"""A language model of words by logistic context mixing, scored over a whole corpus.
-
-A text is its words, with A to Z lower-cased, and one end. A word's probability
-interpolates its share of the training tokens with a spelling model, which gives
-every possible word a probability. Spelling is coded bit by bit. For each bit, hashed
-contexts (the last 0 to 5 bytes) predict it from the bits seen behind them in
-training; the predictions are mixed in the logistic domain with weights that a
-gate selects; and the result is refined by a table of how often such mixed
-predictions came true. Weights and table are learned online, batch by batch, each
-word being predicted without its own contribution to the counts.
-
-Last, the model adapts to each text. Words are also counted per kind of text, which is the
-hashed most frequent word of a text, so that languages and styles part. A word's
-probability mixes those of all kinds, each weighted by how well it has predicted the
-text's words so far; and a share of it is how often the text itself has used the word.
-Each word also names one word that has followed it. How far such a guess is trusted
-follows from those that came true before in the text, so passages known from other
-texts cost little.
-
-Word counts are exact and grow with the corpus: they are shuffled, and a block of
-texts gets only the counts of its own words. Context counts live in hashed tables of
-a fixed size, which may be broadcast.
+"""A language model of running text by logistic context mixing, scored over a whole corpus.
+
+A text is its words, with A to Z lower-cased, and one end. Each word is coded bit by bit.
+Its first bits choose one of 4,096 groups of words: half of them come from the word's last
+two letters, half from the whole word. Hashed contexts (none, the kind of text, the word
+before) predict each bit from the bits seen behind them in training. The predictions are mixed
+in the logistic domain with weights that a gate selects, and the result is refined by how often
+such predictions came true. Weights and refinement are learned online from the texts to learn
+from, each bit being predicted without its own contribution to the counts. The word within its
+group then follows from exact word counts, which grow with the corpus.
+
+New words are spelled. Spelling codes bytes in the same way, with the last 0 to 5 bytes as
+contexts.
+
+Last, the model adapts to each text. A share of a word's probability is how often the text
+itself has used the word. Each word also names one word that has followed it. How far such a
+guess is trusted follows from those that came true before in the text, so passages known from
+other texts cost little.
+
+Word counts are shuffled, and a block of texts gets only the counts of its own words. Context
+counts live in hashed tables of a fixed size, which may be broadcast.
 """
 
 from __future__ import annotations
@@ -31,8 +30,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spikewatch.llm.batches import text_slices
 from spikewatch.llm.tables import written
@@ -43,11 +44,16 @@ ORDERS = 6
 TABLE_BITS = 18
 #: Bytes of text whose words are looked up together.
 BLOCK_BYTES = 16_000_000
+#: Bytes of coded words that are scored together.
+SCORED_BYTES = 4_000_000
 #: Distinct words that one task learns from.
 TASK_WORDS = 1_000_000
 
-#: Kinds of text that words are counted for.
-KINDS = 8
+#: Kinds of text, known by the hash of a text's most frequent word, and classes of words before another.
+KINDS = 64
+CLASSES = 256
+#: Bits that choose a word's group.
+DEPTH = 12
 
 #: Share of a word's probability that comes from the text itself, once it is long.
 OWN_SHARE = 0.25
@@ -61,10 +67,8 @@ _LEVELS = 33
 _RATE = 0.02
 _CHUNK = 1 << 16
 
-_BY_KIND = [f"kind{k}" for k in range(KINDS)]
-
-#: The end of a text, counted like a word. Words are never empty.
-END = ""
+_STEP_WORDS = 8_192
+_TRUSTS = 8
 
 
 class Speller(NamedTuple):
@@ -155,9 +159,13 @@ def _parts(array: np.ndarray) -> Iterator[pa.RecordBatch]:
 def _summed(parts: DataFrame, dtype: type) -> np.ndarray:
     """The sum of the arrays that tasks returned as :func:`_parts`; as large as one of them."""
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), dtype).astype(np.float64) for x in table.column("data"))
-        return pa.table({"part": table.column("part")[:1], "data": pa.array([total.astype(dtype).tobytes()])})
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total = None, 0.0
+        for batch in batches:
+            part = batch.column("part")[:1]
+            for data in batch.column("data"):
+                total = total + np.frombuffer(data.as_buffer(), dtype).astype(np.float64)
+        yield pa.RecordBatch.from_arrays([part, pa.array([total.astype(dtype).tobytes()])], names=["part", "data"])
 
     rows = parts.groupBy("part").applyInArrow(add, "part long, data binary").collect()
     return np.concatenate([np.frombuffer(r["data"], dtype) for r in sorted(rows, key=lambda r: r["part"])] or [np.zeros(0, dtype)])
@@ -212,9 +220,24 @@ def learn_spelling(words: DataFrame, n_words: int) -> Speller:
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    """A positive number below 2 ** 31 for each word."""
+    """A positive number below 2 ** 31 for each word; its first 6 bits depend on the last two letters alone."""
     parts = (words.slice(i, _CHUNK).to_pylist() for i in range(0, len(words), _CHUNK))
-    return np.fromiter(((xxhash.xxh3_64_intdigest(w) >> 33) | 1 for part in parts for w in part), np.int64, len(words))
+    whole = np.fromiter((xxhash.xxh3_64_intdigest(w) >> 39 for part in parts for w in part), np.int64, len(words))
+    ends = pc.dictionary_encode(pc.utf8_slice_codeunits(words, -2))
+    forms = np.array([xxhash.xxh3_64_intdigest(e) >> 58 for e in ends.dictionary.to_pylist()], np.int64)
+    return forms[ends.indices.to_numpy()] << 25 | whole | 1 if len(words) else whole
+
+
+def _groups(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> (31 - DEPTH)
+
+
+def _behind(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The class of the word before each word of some texts; 0 at the start of a text."""
+    out = np.zeros(len(hashes), np.int64)
+    out[1:] = (hashes[:-1] >> 1) % CLASSES
+    out[offsets[:-1][np.diff(offsets) > 0]] = 0
+    return out
 
 
 def _kinds(n_texts: int, text: np.ndarray, counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -224,55 +247,121 @@ def _kinds(n_texts: int, text: np.ndarray, counts: np.ndarray, hashes: np.ndarra
     return most % KINDS
 
 
-def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each block, with how often they stand in texts to learn from, in all and per kind of text."""
-    for batch in text_slices(batches, size=BLOCK_BYTES):
-        offsets, words_in_order, words = coded_words(batch.column("text"))
-        hashes = _hashes(words)
-        learn = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-        blocks, which = np.unique(batch.column("block").to_numpy(), return_inverse=True)
-        size = max(len(words), 1)
-        owner = np.repeat(np.arange(len(which)), np.diff(offsets))
-        keys, counts = np.unique(owner * size + words_in_order, return_counts=True)
-        text, codes = keys // size, keys % size
-        kind = _kinds(len(which), text, counts, hashes[codes])
-        keys, index = np.unique(which[text] * size + codes, return_inverse=True)
-        found = np.bincount(index * KINDS + kind[text], counts * learn[text], len(keys) * KINDS).reshape(-1, KINDS).astype(np.int64)
-        found = np.concatenate([found, np.zeros((len(blocks), KINDS), np.int64)])
-        ends = np.bincount(which, learn, len(blocks)).astype(np.int64)
-        # Of the words that follow a word in texts to learn from, the one with the largest hash.
-        follows = np.flatnonzero((owner[1:] == owner[:-1]) & learn[owner[1:]])
-        after = np.zeros(size, np.int64)
-        np.maximum.at(after, words_in_order[follows], hashes[words_in_order[follows + 1]])
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.concatenate([blocks[keys // size], blocks])),
-                pa.concat_arrays([words.take(pa.array(keys % size)), pa.array([END] * len(blocks), words.type)]).cast(pa.string()),
-                pa.array(np.concatenate([found[: len(keys)].sum(axis=1), ends])),
-                pa.array(np.concatenate([after[keys % size], np.zeros(len(blocks), np.int64)])),
-                *map(pa.array, found.T.copy()),
-            ],
-            names=["block", "word", "n", "next", *_BY_KIND],
-        )
+_CODED = pa.schema(
+    [
+        ("block", pa.int64()), ("place", pa.int32()),
+        ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("size", pa.int64()), ("kind", pa.int32()), ("codes", pa.binary()),
+        ("word", pa.string()), ("n", pa.int64()), ("id", pa.int64()), ("next", pa.int64()),
+        ("part", pa.int64()), ("data", pa.binary()),
+    ]
+)
 
 
-def _by_kind(counts: np.ndarray, totals: np.ndarray, distinct: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The probability of each word in each kind of text (kind, word); ``other`` shares what new words of a kind get."""
-    new = np.maximum(distinct, 1)[:, None]
-    return (counts + new * other) / (totals[:, None] + new)
+def _code(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Rows of three sorts, made in one pass: texts as codes, the words of each block of texts, and group counts.
 
+    Words come with how often they stand in texts to learn from. Groups are counted behind every
+    kind of text and every class of words, as :func:`_parts` of one array for the whole task.
+    """
 
-def _mixed_kinds(chances: np.ndarray, prior: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The probability of every word of some texts, with each kind weighted by how it predicted the words before."""
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    trust = np.empty((len(chances), len(codes)), np.float32)
-    for kind, chance in enumerate(chances):
-        step = np.log(chance)[codes]
-        before = np.cumsum(step) - step
-        trust[kind] = before - before[offsets[text]] + np.log(prior[kind])
-    trust -= trust.max(axis=0, initial=-np.inf)
-    np.exp(trust, out=trust)
-    return sum(t * chance[codes] for t, chance in zip(trust, chances)) / trust.sum(axis=0)
+    def rows(n: int, /, **columns: object) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in _CODED], schema=_CODED)
+
+    seen = np.zeros((KINDS + CLASSES) << DEPTH, np.int32)
+    task = TaskContext.get().partitionId() << 32
+    for number, batch in enumerate(text_slices(batches, size=block_bytes)):
+        n, block = batch.num_rows, task + number
+        offsets, codes, words = coded_words(batch.column("text"))
+        hashes = _hashes(words)
+        learn = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+        owner, size = np.repeat(np.arange(n), np.diff(offsets)), max(len(words), 1)
+        keys, counts = np.unique(owner * size + codes, return_counts=True)
+        kind = _kinds(n, keys // size, counts, hashes[keys % size])
+        del keys, counts
+        taught = learn[owner]
+        found = np.bincount(codes[taught], minlength=len(words))
+        # Of the words that follow a word in texts to learn from, the one with the largest hash.
+        follows = np.flatnonzero((owner[1:] == owner[:-1]) & taught[1:])
+        after = np.zeros(len(words), np.int64)
+        np.maximum.at(after, codes[follows], hashes[codes[follows + 1]])
+        del follows
+        group = _groups(hashes)[codes]
+        for context in (kind[owner], KINDS + _behind(hashes[codes], offsets)):
+            seen += np.bincount(((context << DEPTH) + group)[taught], minlength=len(seen)).astype(np.int32)
+        packed = codes.astype(np.int32)
+        texts = [packed[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
+        yield rows(
+            n, block=np.full(n, block), place=np.arange(n, dtype=np.int32), doc_id=batch.column("doc_id"), held_out=batch.column("held_out"),
+            size=pc.binary_length(batch.column("text")).cast(pa.int64()), kind=kind.astype(np.int32), codes=texts,
+        )
+        for a in range(0, len(words), _CHUNK):
+            part = slice(a, min(a + _CHUNK, len(words)))
+            span = part.stop - a
+            yield rows(
+                span, block=np.full(span, block), place=np.arange(a, part.stop, dtype=np.int32),
+                word=words.slice(a, span).cast(pa.string()), n=found[part], id=hashes[part], next=after[part],
+            )
+    if seen.any():
+        for part in _parts(seen):
+            yield rows(1, part=part.column("part"), data=part.column("data"))
+
+
+class Mixer:
+    """Predicts the groups of words from hashed contexts, and learns online how far to trust each context."""
+
+    def __init__(self, seen: np.ndarray) -> None:
+        """``seen``: how often each group stood behind each context (context, group), kinds of text first."""
+        levels = [seen.astype(np.float32)]
+        while levels[0].shape[1] > 1:
+            levels.insert(0, levels[0].reshape(len(seen), -1, 2).sum(axis=2))
+        # Node i has the nodes 2 * i and 2 * i + 1 below it; node 0 is not used.
+        tree = np.concatenate([np.zeros((len(seen), 1), np.float32), *levels], axis=1)
+        self.counts = np.concatenate([tree, tree[:KINDS].sum(axis=0, keepdims=True)]).reshape(-1, 2)
+        self.any = len(seen)
+        self.weights = np.tile(np.array([0.1, 0.6, 0.3], np.float32), (_TRUSTS * DEPTH, 1))
+        self.slopes = np.full(self.weights.shape, 200.0)
+        self.hits = np.stack([1 - _chance(self._middles()), _chance(self._middles())]) * 50
+
+    @staticmethod
+    def _middles() -> np.ndarray:
+        return np.tile((np.arange(_LEVELS) - _LEVELS // 2) / 2, DEPTH)
+
+    def chances(self, group: np.ndarray, kind: np.ndarray, behind: np.ndarray, learn: np.ndarray) -> np.ndarray:
+        """The probability of each word's group. Words marked in ``learn`` are part of the counts, and teach the mixer."""
+        out = np.empty(len(group))
+        for a in range(0, len(group), _STEP_WORDS):
+            part = slice(a, a + _STEP_WORDS)
+            out[part] = self._step(group[part], kind[part], behind[part], learn[part])
+        return out
+
+    def _step(self, group: np.ndarray, kind: np.ndarray, behind: np.ndarray, learn: np.ndarray) -> np.ndarray:
+        depth = np.arange(DEPTH)[:, None]
+        path = group + (1 << DEPTH)
+        node, bit = path >> (DEPTH - depth), (path >> (DEPTH - 1 - depth)) & 1
+        own1 = (bit * learn).astype(np.float32)
+        own0 = learn.astype(np.float32) - own1
+        logits = []
+        for context in (self.any, kind, KINDS + behind):
+            pair = np.take(self.counts.view(np.uint64).reshape(-1), (context << DEPTH) + node).view(np.float32).reshape(*node.shape, 2)
+            zeros, ones = np.maximum(pair[..., 0] - own0, 0), np.maximum(pair[..., 1] - own1, 0)
+            logits.append(np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4))))
+        trust = np.minimum(np.log2(zeros + ones + 1) * np.float32(0.5), _TRUSTS - 1).astype(np.int64)
+        cell = trust * DEPTH + depth
+        mixed = sum(self.weights[:, i][cell] * x for i, x in enumerate(logits))
+        chance, level = _chance(mixed), depth * _LEVELS + _level(mixed)
+        refined = (chance + (self.hits[1] / self.hits.sum(axis=0)).astype(np.float32)[level]) / 2
+        if learn.any():
+            cells, size = cell[:, learn].reshape(-1), len(self.weights)
+            error, slope = (bit - chance)[:, learn].reshape(-1), (chance * (1 - chance))[:, learn].reshape(-1)
+            for i, x in enumerate(logits):
+                x = x[:, learn].reshape(-1)
+                self.slopes[:, i] += np.bincount(cells, slope * x * x, size)
+                self.weights[:, i] += np.bincount(cells, error * x, size) / (len(logits) * self.slopes[:, i])
+            self.slopes *= 0.98
+            np.maximum(self.slopes, 200, out=self.slopes)
+            came = (level + bit * (DEPTH * _LEVELS))[:, learn].reshape(-1)
+            self.hits += np.bincount(came, minlength=self.hits.size).reshape(self.hits.shape)
+        return np.exp(np.log(np.where(bit, refined, 1 - refined)).sum(axis=0, dtype=np.float64))
 
 
 def _guessed(chance: np.ndarray, offsets: np.ndarray, codes: np.ndarray, hashes: np.ndarray, after: np.ndarray, seen: np.ndarray) -> np.ndarray:
@@ -309,82 +398,94 @@ def _adapted(chance: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> np.n
     return (1 - share) * chance + share * used / np.maximum(before, 1)
 
 
+_SCORED = pa.schema(
+    [
+        ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+        ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("bits_per_byte", pa.float64()),
+    ]
+)
+
+
+def _new_words(new: np.ndarray, offsets: np.ndarray, fresh: float) -> np.ndarray:
+    """How likely each word of some texts was to be new, from ``fresh`` and the new words before it in its text."""
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    before = np.cumsum(new) - new
+    return (before - before[offsets[text]] + 20 * fresh) / (np.arange(len(new)) - offsets[text] + 20)
+
+
 def score_documents(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Scores every whole text with a model learned from the rows where the SQL condition ``held_out`` is not true.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (tokens seen in
     learning), ``train_tokens``, ``base_score`` (log10 of add-one unigram probabilities),
-    ``score`` (the model's log10 probability) and ``bits_per_byte``. Null and empty texts
+    ``score`` (the model's log10 probability) and ``bits_per_byte``. Texts learned from are scored with
+    word counts that hold them. Null and empty texts
     are an end alone. Repeated rows count and are scored each; other columns are
     ignored; an empty table gives no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    size = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", F.length(text)), F.lit(size // block_bytes + 1))
     flag = F.coalesce(F.expr(held_out), F.lit(False))
-    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), flag.alias("held_out"), block.alias("block"))
-    counts = ", ".join(f"{c} long" for c in _BY_KIND)
-    found = written(texts.repartition("block").mapInArrow(_vocabulary, f"block long, word string, n long, next long, {counts}"), "vocabulary")
-    totals = written(found.groupBy("word").agg(F.max("next").alias("next"), *[F.sum(c).alias(c) for c in ["n", *_BY_KIND]]), "words")
-    n_tokens, n_known, n_words, n_once, *kinds = totals.selectExpr(
-        "sum(n)", "count_if(n > 0)", "count_if(n > 0 and word != '')", "count_if(n = 1)",
-        *[f"coalesce(sum({c}), 0)" for c in _BY_KIND], *[f"count_if({c} > 0)" for c in _BY_KIND],
-    ).first()
-    in_kind, distinct = np.array(kinds, float).reshape(2, KINDS)
-    prior = np.append((in_kind + 1) / (in_kind + 1).sum(), 1) / 2
-    n_tokens = n_tokens or 0
-    model = docs.sparkSession.sparkContext.broadcast(learn_spelling(totals.where("n > 0 and word != ''"), n_words))
+    texts = docs.select(F.col("doc_id").cast("long"), flag.alias("held_out"), text.alias("text"))
+    coded = written(texts.mapInArrow(lambda batches: _code(batches, block_bytes), from_arrow_schema(_CODED)), "coded")
+    found = coded.where("word is not null")
+    totals = written(found.groupBy("word").agg(F.sum("n").alias("n"), F.max("id").alias("id"), F.max("next").alias("next")), "words")
+    ends = coded.where("codes is not null and not held_out").count()
+    n_words, n_distinct, n_once = totals.selectExpr("coalesce(sum(n), 0)", "count_if(n > 0)", "count_if(n = 1)").first()
+    n_tokens, n_known = n_words + ends, n_distinct + (ends > 0)
+    seen = _summed(coded.where("part is not null").select("part", "data"), np.int32)
+    seen = seen.reshape(-1, 1 << DEPTH) if len(seen) else np.zeros((KINDS + CLASSES, 1 << DEPTH), np.int32)
+    share = docs.sparkSession.sparkContext.broadcast((learn_spelling(totals.where("n > 0"), n_distinct), seen))
     # A new word is about as likely as a word seen once.
-    fresh = (n_once + 1) / (n_tokens + 2)
+    fresh, end = (n_once + 1) / (n_words + 2), (ends + 1) / (n_tokens + 2)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spelled = spell(model.value, batch.column("word").to_pylist()).astype(np.float32)
-            columns = ["word", "n", "next", *_BY_KIND]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array(spelled)], names=[*columns, "spelled"])
+            new = batch.column("n").to_numpy() == 0
+            spelled = np.zeros(len(new), np.float32)
+            spelled[new] = spell(share.value[0], batch.column("word").filter(pa.array(new)).to_pylist())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spelled)], names=[*batch.schema.names, "spelled"])
 
-    rated = totals.mapInArrow(rate, f"word string, n long, next long, {counts}, spelled float")
-    replies = found.select("block", "word").join(rated, "word")
+    rated = totals.mapInArrow(rate, "word string, n long, id long, next long, spelled float")
+    replies = found.select(F.col("block").alias("of"), F.col("place").alias("code"), "word").join(rated, "word").drop("word")
 
     def score(texts: pa.Table, words: pa.Table) -> pa.Table:
+        words, texts = words.sort_by("code"), texts.sort_by("place")
+        n, ids, after, spelled = (words.column(c).to_numpy() for c in ("n", "id", "next", "spelled"))
+        mixer = Mixer(share.value[1])
+        in_group = share.value[1][:KINDS].sum(axis=0, dtype=np.int64)
+        # Of a known word, its share of its group; of a new one, its spelling.
+        inner = np.where(n > 0, n / np.maximum(in_group[_groups(ids)], 1), 10 ** np.maximum(spelled.astype(float), -300))
+        base = np.log10((n + 1) / (n_tokens + n_known + 1))
         out = []
-        counted = np.stack([words.column(c).to_numpy() for c in _BY_KIND])
-        seen, after = (words.column(c).to_numpy() for c in ("n", "next"))
-        share, spelled = seen / max(n_tokens, 1), 10 ** words.column("spelled").to_numpy().astype(float)
-        chance = np.maximum((1 - fresh) * share + fresh * spelled, 1e-300)
-        by_kind = _by_kind(counted, in_kind, distinct, np.maximum((share + spelled) / 2, 1e-300))
-        chances = np.vstack([by_kind, chance])  # and all kinds together
-        base = np.log10((seen + 1) / (n_tokens + n_known + 1))
-        for batch in text_slices(texts.to_batches()):
-            offsets, codes, dictionary = coded_words(batch.column("text"))
-            keys = pa.concat_arrays([dictionary, pa.array([END], dictionary.type)])
-            place = pc.index_in(keys, words.column("word").cast(dictionary.type).combine_chunks()).to_numpy(zero_copy_only=False)
-            fitted = _mixed_kinds(chances[:, place], prior, offsets, codes)
-            owner, n = np.repeat(np.arange(batch.num_rows), np.diff(offsets)), batch.num_rows
-
-            def total(x: np.ndarray) -> np.ndarray:
-                return np.bincount(owner, x[codes], n) + x[-1]
-
-            fitted = _guessed(_adapted(fitted, offsets, codes), offsets, codes, _hashes(dictionary), after[place], seen[place])
-            scores = np.bincount(owner, np.log10(fitted), n) + np.log10(chance[place[-1]])
+        for batch in text_slices(texts.combine_chunks().to_batches(), "codes", SCORED_BYTES):
+            rows = batch.num_rows
+            parts = [np.frombuffer(x.as_buffer(), np.int32) for x in batch.column("codes")]
+            offsets, codes = np.cumsum([0, *map(len, parts)]), np.concatenate(parts).astype(np.int64)
+            owner = np.repeat(np.arange(rows), np.diff(offsets))
+            held = batch.column("held_out").to_numpy(zero_copy_only=False)
+            kind = batch.column("kind").to_numpy().astype(np.int64)
+            hashes, new = ids[codes], n[codes] == 0
+            chance = _new_words(new, offsets, fresh)
+            known = np.flatnonzero(~new)
+            chance[known] = 1 - chance[known]
+            chance[known] *= mixer.chances(_groups(hashes[known]), kind[owner[known]], _behind(hashes, offsets)[known], ~held[owner[known]])
+            chance = np.maximum(chance * inner[codes], 1e-300)
+            chance = _guessed(_adapted(chance, offsets, codes), offsets, codes, ids, after, n)
             tokens = np.diff(offsets) + 1
-            size = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False) + 1
+            # The kind of text is told first; every word also says that the text goes on.
+            scores = np.bincount(owner, np.log10(chance), rows) + np.log10(1 - end) * (tokens - 1) + np.log10(end) - np.log10(KINDS) * (tokens > 1)
+            size = batch.column("size").to_numpy() + 1
             out.append(
                 pa.table(
                     {
                         "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "n_tokens": tokens,
-                        "n_known": total((seen[place] > 0).astype(float)).round().astype(np.int64), "train_tokens": np.full(n, n_tokens),
-                        "base_score": total(base[place]), "score": scores, "bits_per_byte": -scores / np.log10(2) / size,
+                        "n_known": np.bincount(owner, ~new, rows).astype(np.int64) + (ends > 0), "train_tokens": np.full(rows, n_tokens),
+                        "base_score": np.bincount(owner, base[codes], rows) + np.log10((ends + 1) / (n_tokens + n_known + 1)),
+                        "score": scores, "bits_per_byte": -scores / np.log10(2) / size,
                     }
                 )
             )
-        return pa.concat_tables(out) if out else pa.table({f: pa.array([], t) for f, t in _SCORED})
-
-    return texts.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, ", ".join(f"{n} {_SQL[t]}" for n, t in _SCORED))
-
+        return pa.concat_tables(out) if out else _SCORED.empty_table()
 
-_SCORED = [
-    ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-    ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("bits_per_byte", pa.float64()),
-]
-_SQL = {pa.int64(): "long", pa.bool_(): "boolean", pa.float64(): "double"}
+    rows = coded.where("codes is not null").select("block", "place", "doc_id", "held_out", "size", "kind", "codes")
+    return rows.groupBy("block").cogroup(replies.groupBy("of")).applyInArrow(score, from_arrow_schema(_SCORED))

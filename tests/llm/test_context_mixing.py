@@ -12,7 +12,7 @@ from spikewatch.llm.word_hashes import coded_words
 
 
 def tokens(text):
-    return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [M.END]
+    return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [""]
 
 
 @pytest.fixture(scope="module")
@@ -72,17 +72,64 @@ def test_empty_table(docs_of):
     assert M.score_documents(docs_of([]), "false").collect() == []
 
 
-def test_word_probabilities_add_up_to_one():
+def plain_mixer(seen, group, kind, behind, learn):
+    """The group mixer one bit after the other, for words of one step."""
+    weights, out = {}, []
+    for g, k, c, own in zip(group, kind, behind, learn):
+        total = 1.0
+        for depth in range(M.DEPTH):
+            bit, low = g >> (M.DEPTH - 1 - depth) & 1, M.DEPTH - depth
+            first, half = (g >> low) << low, 1 << (low - 1)
+            logits = []
+            for rows in (seen[: M.KINDS].sum(axis=0), seen[k], seen[M.KINDS + c]):
+                zeros = rows[first : first + half].sum() - (own and not bit)
+                ones = rows[first + half : first + 2 * half].sum() - (own and bit)
+                logits.append(math.log((ones + 0.4) / (zeros + 0.4)))
+            mixed = sum(w * x for w, x in zip((0.1, 0.6, 0.3), logits))
+            level = min(max(round(mixed * 2), -16), 16) / 2
+            one = (1 / (1 + math.exp(-mixed)) + 1 / (1 + math.exp(-level))) / 2
+            total *= one if bit else 1 - one
+        out.append(total)
+    return out
+
+
+@pytest.fixture(scope="module")
+def seen_groups():
+    rng = np.random.default_rng(4)
+    return rng.poisson(rng.gamma(0.05, 10, (1, 1 << M.DEPTH)).repeat(M.KINDS + M.CLASSES, axis=0)).astype(np.int32)
+
+
+def test_mixed_bits_equal_plain_ones(seen_groups):
+    rng = np.random.default_rng(5)
+    kind, behind = rng.integers(0, M.KINDS, 60), rng.integers(0, M.CLASSES, 60)
+    group = np.array([rng.choice(np.flatnonzero((seen_groups[k] > 0) & (seen_groups[M.KINDS + c] > 0))) for k, c in zip(kind, behind)])
+    learn = rng.random(60) < 0.5
+    got = M.Mixer(seen_groups).chances(group, kind, behind, learn)
+    assert got == pytest.approx(plain_mixer(seen_groups, group, kind, behind, learn), rel=1e-3)
+
+
+def test_group_probabilities_add_up_to_one_and_learning_helps(seen_groups):
+    rng = np.random.default_rng(6)
+    mixer, every = M.Mixer(seen_groups), np.arange(1 << M.DEPTH)
+    n = 200_000
+    place = rng.choice(seen_groups.size, n, p=seen_groups.reshape(-1) / seen_groups.sum())
+    group, kind, behind = place % len(every), place // len(every) % M.KINDS, rng.integers(0, M.CLASSES, n)
+    chances = mixer.chances(group, kind, behind, np.ones(n, bool))
+    assert np.log(chances[-50_000:]).mean() > np.log(chances[:8_000]).mean()
+    same = np.zeros(len(every), np.int64)
+    assert mixer.chances(every, same + 3, same + 9, same > 0).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_adapted_word_probabilities_add_up_to_one():
     rng = np.random.default_rng(2)
     size, begin = 12, [3, 5, 3, 1]
     hashes = np.arange(1, size + 1)
     after, seen = rng.integers(0, size + 1, size), rng.integers(0, 40, size)
-    chances = rng.dirichlet(np.ones(size), 3)
+    chance = rng.dirichlet(np.ones(size))
     total = 0
     for last in range(size):
         codes, offsets = np.array([*begin, last]), np.array([0, 0, len(begin) + 1])
-        mixed = M._mixed_kinds(chances, np.full(3, 1 / 3), offsets, codes)
-        total += M._guessed(M._adapted(mixed, offsets, codes), offsets, codes, hashes, after, seen)[-1]
+        total += M._guessed(M._adapted(chance[codes], offsets, codes), offsets, codes, hashes, after, seen)[-1]
     assert total == pytest.approx(1, rel=1e-5)
 
 
