@@ -251,12 +251,21 @@ _CODED = pa.schema(
     [
         ("block", pa.int64()), ("place", pa.int32()),
         ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("size", pa.int64()), ("kind", pa.int32()), ("codes", pa.binary()),
-        ("word", pa.string()), ("n", pa.int64()), ("id", pa.int64()), ("next", pa.int64()),
+        ("word", pa.string()), ("n", pa.int64()), ("next", pa.int64()),
         ("part", pa.int64()), ("data", pa.binary()),
     ]
 )
 
 
+def _planes(codes: np.ndarray) -> bytes:
+    """32-bit codes as all their lowest bytes, then all their second ones and so on, which compresses better."""
+    return codes.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.int32).reshape(-1)
+
+
 def _code(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Rows of three sorts, made in one pass: texts as codes, the words of each block of texts, and group counts.
 
@@ -289,7 +298,7 @@ def _code(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Re
         for context in (kind[owner], KINDS + _behind(hashes[codes], offsets)):
             seen += np.bincount(((context << DEPTH) + group)[taught], minlength=len(seen)).astype(np.int32)
         packed = codes.astype(np.int32)
-        texts = [packed[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
+        texts = [_planes(packed[a:b]) for a, b in zip(offsets, offsets[1:])]
         yield rows(
             n, block=np.full(n, block), place=np.arange(n, dtype=np.int32), doc_id=batch.column("doc_id"), held_out=batch.column("held_out"),
             size=pc.binary_length(batch.column("text")).cast(pa.int64()), kind=kind.astype(np.int32), codes=texts,
@@ -299,7 +308,7 @@ def _code(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Re
             span = part.stop - a
             yield rows(
                 span, block=np.full(span, block), place=np.arange(a, part.stop, dtype=np.int32),
-                word=words.slice(a, span).cast(pa.string()), n=found[part], id=hashes[part], next=after[part],
+                word=words.slice(a, span).cast(pa.string()), n=found[part], next=after[part],
             )
     if seen.any():
         for part in _parts(seen):
@@ -428,7 +437,7 @@ def score_documents(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYT
     texts = docs.select(F.col("doc_id").cast("long"), flag.alias("held_out"), text.alias("text"))
     coded = written(texts.mapInArrow(lambda batches: _code(batches, block_bytes), from_arrow_schema(_CODED)), "coded")
     found = coded.where("word is not null")
-    totals = written(found.groupBy("word").agg(F.sum("n").alias("n"), F.max("id").alias("id"), F.max("next").alias("next")), "words")
+    totals = written(found.groupBy("word").agg(F.sum("n").alias("n"), F.max("next").alias("next")), "words")
     ends = coded.where("codes is not null and not held_out").count()
     n_words, n_distinct, n_once = totals.selectExpr("coalesce(sum(n), 0)", "count_if(n > 0)", "count_if(n = 1)").first()
     n_tokens, n_known = n_words + ends, n_distinct + (ends > 0)
@@ -443,14 +452,18 @@ def score_documents(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYT
             new = batch.column("n").to_numpy() == 0
             spelled = np.zeros(len(new), np.float32)
             spelled[new] = spell(share.value[0], batch.column("word").filter(pa.array(new)).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spelled)], names=[*batch.schema.names, "spelled"])
+            # A word's hash and that of the word to expect after it share one number, since this table is shuffled.
+            hashes = _hashes(batch.column("word")) << 31 | batch.column("next").to_numpy()
+            columns = [batch.column("word"), batch.column("n"), pa.array(hashes), pa.array(spelled)]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "hashes", "spelled"])
 
-    rated = totals.mapInArrow(rate, "word string, n long, id long, next long, spelled float")
+    rated = totals.mapInArrow(rate, "word string, n long, hashes long, spelled float")
     replies = found.select(F.col("block").alias("of"), F.col("place").alias("code"), "word").join(rated, "word").drop("word")
 
     def score(texts: pa.Table, words: pa.Table) -> pa.Table:
         words, texts = words.sort_by("code"), texts.sort_by("place")
-        n, ids, after, spelled = (words.column(c).to_numpy() for c in ("n", "id", "next", "spelled"))
+        n, hashes, spelled = (words.column(c).to_numpy() for c in ("n", "hashes", "spelled"))
+        ids, after = hashes >> 31, hashes & ((1 << 31) - 1)
         mixer = Mixer(share.value[1])
         in_group = share.value[1][:KINDS].sum(axis=0, dtype=np.int64)
         # Of a known word, its share of its group; of a new one, its spelling.
@@ -459,16 +472,16 @@ def score_documents(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYT
         out = []
         for batch in text_slices(texts.combine_chunks().to_batches(), "codes", SCORED_BYTES):
             rows = batch.num_rows
-            parts = [np.frombuffer(x.as_buffer(), np.int32) for x in batch.column("codes")]
+            parts = [_from_planes(x.as_buffer()) for x in batch.column("codes")]
             offsets, codes = np.cumsum([0, *map(len, parts)]), np.concatenate(parts).astype(np.int64)
             owner = np.repeat(np.arange(rows), np.diff(offsets))
             held = batch.column("held_out").to_numpy(zero_copy_only=False)
             kind = batch.column("kind").to_numpy().astype(np.int64)
-            hashes, new = ids[codes], n[codes] == 0
+            new = n[codes] == 0
             chance = _new_words(new, offsets, fresh)
             known = np.flatnonzero(~new)
             chance[known] = 1 - chance[known]
-            chance[known] *= mixer.chances(_groups(hashes[known]), kind[owner[known]], _behind(hashes, offsets)[known], ~held[owner[known]])
+            chance[known] *= mixer.chances(_groups(ids[codes[known]]), kind[owner[known]], _behind(ids[codes], offsets)[known], ~held[owner[known]])
             chance = np.maximum(chance * inner[codes], 1e-300)
             chance = _guessed(_adapted(chance, offsets, codes), offsets, codes, ids, after, n)
             tokens = np.diff(offsets) + 1
