@@ -62,14 +62,18 @@ def n_dup_lines(text: Column) -> Column:
 
 
 def n_repeat_words(text: Column) -> Column:
-    return _repeated(words(text))
+    return let(words(text), _repeated)
+
+
+def _hash(*parts: Column) -> Column:
+    return F.xxhash64(*parts)
 
 
 def _repeated(found: Column) -> Column:
     """Words in windows of three that occur twice or more among the words ``found``, the first time included.
 
-    Windows are compared by hash. Hash and position share one long integer, so a
-    primitive sort brings equal windows together.
+    Hash and position of a window share one long integer, so a primitive sort brings
+    equal windows together. Only windows that agree in hash are then compared by their words.
     """
 
     def covered(starts: Column) -> Column:
@@ -77,7 +81,7 @@ def _repeated(found: Column) -> Column:
         steps = F.transform(starts, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - x, F.lit(3))))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda total, x: total + x)
 
-    def repeated(packed: Column, n: Column) -> Column:
+    def alike(packed: Column, n: Column) -> Column:
         """Starts of the windows that have a neighbour with the same hash in the sorted order."""
 
         def same(x: Column, i: Column) -> Column:
@@ -86,18 +90,33 @@ def _repeated(found: Column) -> Column:
                 lambda key: (_div(F.get(packed, i - 1), n).eqNullSafe(key)) | (_div(F.get(packed, i + 1), n).eqNullSafe(key)),
             )
 
-        return F.sort_array(F.transform(F.filter(packed, same), lambda x: x % n))
+        return F.transform(F.filter(packed, same), lambda x: (x % n).cast("int"))
+
+    def equal(starts: Column) -> Column:
+        """Those of ``starts`` whose three words stand at another of them too, sorted."""
+
+        def window(start: Column) -> Column:
+            three = F.array(*[F.get(found, start + k) for k in range(3)])
+            return F.struct(three.alias("three"), start.alias("start"))
+
+        def same(x: Column, i: Column, windows: Column) -> Column:
+            near = [F.get(windows, i + step)["three"].eqNullSafe(x["three"]) for step in (-1, 1)]
+            return near[0] | near[1]
+
+        windows = F.sort_array(F.transform(starts, window))
+        kept = let(windows, lambda w: F.filter(w, lambda x, i: same(x, i, w)))
+        return F.sort_array(F.transform(kept, lambda x: x["start"]))
 
     def count(hashes: Column) -> Column:
         n = F.size(hashes).cast("long")
         limit = _div(F.lit(2**63 - 1), n) - 1
 
         def window(i: Column) -> Column:
-            return F.pmod(F.xxhash64(*[F.get(hashes, i + k) for k in range(3)]), limit) * n + i
+            return F.pmod(_hash(*[F.get(hashes, i + k) for k in range(3)]), limit) * n + i
 
         packed = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(hashes) - 3), window))
-        found = let(packed, lambda p: let(repeated(p, n), covered))
-        return F.when(n >= 4, found).otherwise(F.lit(0).cast("long"))
+        total = let(packed, lambda p: let(equal(alike(p, n)), covered))
+        return F.when(n >= 4, total).otherwise(F.lit(0).cast("long"))
 
     return let(F.transform(found, lambda w: F.xxhash64(w)), count)
 

@@ -29,6 +29,7 @@ def test_measures_equal_brute_force(docs_of):
         for n in [rng.randint(1, 150) for _ in range(120)]
     ]
     texts += ["word%d " * 60 % tuple(range(60))] * 2
+    texts += [" ".join(f"w{rng.randrange(200)}" for _ in range(100_000)), "again " * 50_000]
     rows = [*enumerate(texts), (None, "no id")]
     out = quality.measure_documents(docs_of(rows)).collect()
     assert Counter(tuple(r)[:7] for r in out) == Counter((i, *brute(t)) for i, t in rows)
@@ -36,6 +37,13 @@ def test_measures_equal_brute_force(docs_of):
     assert quality.measure_documents(docs_of([])).collect() == []
 
 
+def test_windows_of_the_same_hash_are_told_apart(docs_of, monkeypatch):
+    monkeypatch.setattr(quality, "_hash", lambda *parts: F.lit(7).cast("long"))
+    texts = ["a b c d e f", "a b c x a b c", "a a a a b", "p q r s p q r t q r s", "ab c d a bc d"]
+    rows = docs_of(list(enumerate(texts))).select("doc_id", quality.n_repeat_words(F.col("text")))
+    assert dict(map(tuple, rows.collect())) == {i: brute(t)[4] for i, t in enumerate(texts)}
+
+
 def test_clean_documents_stay_and_bad_ones_go(docs_of):
     clean = " ".join(f"word{i}," for i in range(80)) + "\nThe last line."
     bad = {
