@@ -31,7 +31,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -436,8 +436,17 @@ def score_documents(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYT
     flag = F.coalesce(F.expr(held_out), F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long"), flag.alias("held_out"), text.alias("text"))
     coded = written(texts.mapInArrow(lambda batches: _code(batches, block_bytes), from_arrow_schema(_CODED)), "coded")
-    found = coded.where("word is not null")
-    totals = written(found.groupBy("word").agg(F.sum("n").alias("n"), F.max("next").alias("next")), "words")
+    # A word has one row in each block that holds it, so one shuffle both adds up its counts and returns them.
+    alike = Window.partitionBy("word")
+    found = written(
+        coded.where("word is not null").select(
+            F.col("block").alias("of"), F.col("place").alias("code"), "word",
+            F.sum("n").over(alike).alias("n"), F.max("next").over(alike).alias("next"),
+            (F.col("block") == F.min("block").over(alike)).alias("first"),
+        ),
+        "words",
+    )
+    totals = found.where("first")
     ends = coded.where("codes is not null and not held_out").count()
     n_words, n_distinct, n_once = totals.selectExpr("coalesce(sum(n), 0)", "count_if(n > 0)", "count_if(n = 1)").first()
     n_tokens, n_known = n_words + ends, n_distinct + (ends > 0)
@@ -454,11 +463,10 @@ def score_documents(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYT
             spelled[new] = spell(share.value[0], batch.column("word").filter(pa.array(new)).to_pylist())
             # A word's hash and that of the word to expect after it share one number, since this table is shuffled.
             hashes = _hashes(batch.column("word")) << 31 | batch.column("next").to_numpy()
-            columns = [batch.column("word"), batch.column("n"), pa.array(hashes), pa.array(spelled)]
-            yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "hashes", "spelled"])
+            columns = [batch.column("of"), batch.column("code"), batch.column("n"), pa.array(hashes), pa.array(spelled)]
+            yield pa.RecordBatch.from_arrays(columns, names=["of", "code", "n", "hashes", "spelled"])
 
-    rated = totals.mapInArrow(rate, "word string, n long, hashes long, spelled float")
-    replies = found.select(F.col("block").alias("of"), F.col("place").alias("code"), "word").join(rated, "word").drop("word")
+    replies = found.drop("first").mapInArrow(rate, "of long, code int, n long, hashes long, spelled float")
 
     def score(texts: pa.Table, words: pa.Table) -> pa.Table:
         words, texts = words.sort_by("code"), texts.sort_by("place")
