@@ -458,12 +458,16 @@ def score_documents(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYT
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            new = batch.column("n").to_numpy() == 0
-            spelled = np.zeros(len(new), np.float32)
-            spelled[new] = spell(share.value[0], batch.column("word").filter(pa.array(new)).to_pylist())
+            # The table is sorted by word, so a batch holds few distinct ones.
+            encoded = pc.dictionary_encode(batch.column("word"))
+            codes, words = encoded.indices.to_numpy(), encoded.dictionary
+            new = np.zeros(len(words), bool)
+            new[codes] = batch.column("n").to_numpy() == 0
+            spelled = np.zeros(len(words), np.float32)
+            spelled[new] = spell(share.value[0], words.filter(pa.array(new)).to_pylist())
             # A word's hash and that of the word to expect after it share one number, since this table is shuffled.
-            hashes = _hashes(batch.column("word")) << 31 | batch.column("next").to_numpy()
-            columns = [batch.column("of"), batch.column("code"), batch.column("n"), pa.array(hashes), pa.array(spelled)]
+            hashes = _hashes(words)[codes] << 31 | batch.column("next").to_numpy()
+            columns = [batch.column("of"), batch.column("code"), batch.column("n"), pa.array(hashes), pa.array(spelled[codes])]
             yield pa.RecordBatch.from_arrays(columns, names=["of", "code", "n", "hashes", "spelled"])
 
     replies = found.drop("first").mapInArrow(rate, "of long, code int, n long, hashes long, spelled float")
