@@ -121,3 +121,18 @@ def test_streams_share_a_target_and_keep_all_rows(spark):
     assert ST.read_ingested(spark, work + "/out").count() == 4
     assert ST.read_quarantine(spark, work + "/out").count() == 1
     assert store.scan_results(spark, work + "/out/outcome=results").count() == 4
+
+
+def test_enrich_stream_reads_a_table_of_several_files(spark):
+    import datetime as dt
+
+    from spikewatch.plans import jobs
+
+    data = tempfile.mkdtemp(prefix="enrich-folder-")
+    now = dt.datetime(2025, 6, 20, 12, 0, 0)
+    made = [(i, f"p{i % 2}", now, [1.0, 2.0, 3.0, 50.0 + i]) for i in range(6)]
+    messages = spark.createDataFrame(made, "message_id long, publisher string, time timestamp, readings array<double>")
+    messages.repartition(3).write.parquet(f"{data}/messages.parquet")
+    got = jobs.stream_enrich_messages(spark, data)
+    assert got.count() == 6
+    assert rows(got) == rows(jobs.enrich_messages(spark, data))
