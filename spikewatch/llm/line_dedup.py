@@ -29,7 +29,7 @@ MEAN_LINES = 3
 LONG_LINE = 50
 
 #: Chunks, and pairs of neighbouring lines: those have no body, but the number of words of both lines.
-CHUNKS = "doc_id long, text_key binary, first_line int, n_lines int, digest binary, body string, words int, next_words int"
+CHUNKS = "doc_id long, text_key long, first_line int, n_lines int, digest binary, body string, words int, next_words int"
 
 
 def is_long(line: str, long_line: int = LONG_LINE) -> bool:
@@ -70,7 +70,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pair = xxhash.xxh3_128_digest(f"{lines[i]}\n{lines[i + 1]}", seed=1)  # other than a chunk's
                     rows.append((doc_id, key, i, 2, pair, None, words[i], words[i + 1]))
         columns = list(zip(*rows)) or [[]] * 8
-        types = [pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.binary(), pa.string(), pa.int32(), pa.int32()]
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.string(), pa.int32(), pa.int32()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, types)],
             names=["doc_id", "text_key", "first_line", "n_lines", "digest", "body", "words", "next_words"],
@@ -103,11 +103,11 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _keyed(docs: DataFrame, name: str) -> DataFrame:
-    return docs.withColumn(name, F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")))))
+    return docs.withColumn(name, F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """The lines to remove: ``doc_id``, ``text_key`` (MD5 of the text) and ``lines``, numbers from 0.
+    """The lines to remove: ``doc_id``, ``text_key`` (a 64-bit hash that tells texts of one ``doc_id`` apart) and ``lines``, numbers from 0.
 
     Of equal chunks or pairs, the one in the smallest ``doc_id`` (null last) stays, then the first in the text.
     """
@@ -128,7 +128,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     by_text = gone.groupBy("doc_id", "text_key").agg(
         F.flatten(F.collect_set(lines)).alias("chunks"), F.collect_set(pair).alias("pairs")
     )
-    return by_text.mapInArrow(_passages, "doc_id long, text_key binary, chunks array<int>, lines array<int>").select(
+    return by_text.mapInArrow(_passages, "doc_id long, text_key long, chunks array<int>, lines array<int>").select(
         "doc_id", "text_key", F.array_union("chunks", "lines").alias("lines")
     )
 

@@ -62,3 +62,13 @@ def test_odd_rows(docs_of):
     assert [r for r in got if r[0] in (1, 2, 4, 5)] == [(1, None), (2, ""), (4, "\n\n\n"), (5, "\n\n\n")]
     assert out.columns == docs_of(rows).columns
     assert L.drop_repeated_passages(docs_of([])).collect() == []
+
+
+def test_texts_of_one_id_are_told_apart_by_a_short_key(spark):
+    passage = "\n".join(" ".join(f"w{i}x{j}" for j in range(20)) for i in range(4))
+    docs = spark.createDataFrame([(1, passage), (2, "own first line\n" + passage), (2, "other text")], "doc_id long, text string")
+    cuts = L.repeated_lines(docs)
+    # Every chunk and pair of lines carries the key through the shuffles.
+    assert dict(cuts.dtypes)["text_key"] == "bigint"
+    assert [(r.doc_id, sorted(r.lines)) for r in cuts.collect()] == [(2, [1, 2, 3, 4])]
+    assert sorted(r.text for r in L.drop_repeated_passages(docs).collect()) == sorted([passage, "own first line", "other text"])
